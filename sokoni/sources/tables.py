@@ -1,0 +1,202 @@
+"""Published tables on plain Parquet with atomic replace, append and
+partition replacement.
+
+A table is a folder::
+
+    <table>/data/<version>/...     immutable data, one folder per write
+    <table>/_commits/part-*.json   one small record per commit
+
+A commit record lists the data folders that make up the table at that
+version.  Readers use the newest record (records are ordered by a commit
+id taken when the record is written).  A write lays down its data
+first and appends its record last, so readers never see a half-written
+table: a run stopped at any point leaves the previous version in force,
+and a finished run replaces the table whole in one step.  Stored data is
+never rewritten in place; appends add a folder, and replacing a partition
+swaps the folders of that partition only.
+
+Tables may be laid out by a partition key (for example the order month),
+written with ``partitionBy``.  Each partition folder is then listed in the
+commit with its key, so replacing a date range rewrites only the months it
+touches.  Partition folders are read directly, so the layout column is not
+part of the table's columns; it must be derivable from them.
+
+Concurrent writers to one table are not coordinated: the newest commit
+wins.  Uncommitted folders left by stopped runs are invisible to readers.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("commit", T.StringType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("parts", T.StringType()),
+    T.StructField("schema", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+# Partition key stored for rows whose layout value is NULL.
+NO_KEY = "none"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Physical layout of a table: the partition key, as a named expression
+    over the table's own columns."""
+
+    name: str
+    expr: Column
+
+
+def month_layout(date_col: str) -> Layout:
+    """Partition by the calendar month of ``date_col`` (``yyyy-MM``)."""
+    return Layout("layout_month", F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit(NO_KEY)))
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    version: str
+    parts: tuple[tuple[str, str | None], ...]
+    schema: T.StructType
+
+
+def _new_version() -> str:
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
+
+
+def _commits(path: str) -> str:
+    return f"{path.rstrip('/')}/_commits"
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> Snapshot | None:
+    """The newest committed version of the table, or None if there is none."""
+    try:
+        log = spark.read.schema(_COMMIT_SCHEMA).json(_commits(path))
+        row = log.orderBy(F.col("commit").desc()).select("version", "parts", "schema").first()
+    except Exception as err:  # a table that was never committed has no log folder
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    if row is None:
+        return None
+    parts = tuple((p[0], p[1]) for p in json.loads(row["parts"]))
+    return Snapshot(row["version"], parts, T.StructType.fromJson(json.loads(row["schema"])))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return latest_snapshot(spark, path) is not None
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a published table."""
+    snap = latest_snapshot(spark, path)
+    if snap is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    return _read_snapshot(spark, snap)
+
+
+def _read_snapshot(spark: SparkSession, snap: Snapshot) -> DataFrame:
+    if not snap.parts:
+        return spark.createDataFrame([], snap.schema)
+    return spark.read.schema(snap.schema).parquet(*[p for p, _ in snap.parts])
+
+
+def _commit(spark: SparkSession, path: str, version: str, parts: list[tuple[str, str | None]],
+            schema: T.StructType) -> None:
+    record = [(_new_version(), version, json.dumps(parts), json.dumps(schema.jsonValue()),
+               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(_commits(path))
+
+
+def _write_data(df: DataFrame, path: str, layout: Layout | None) -> tuple[str, list[tuple[str, str | None]]]:
+    """Write ``df`` into a new data folder; return its version and parts."""
+    version = _new_version()
+    folder = f"{path.rstrip('/')}/data/{version}"
+    if layout is None:
+        df.write.mode("errorifexists").parquet(folder)
+        return version, [(folder, None)]
+    laid = df.withColumn(layout.name, layout.expr)
+    laid.write.mode("errorifexists").partitionBy(layout.name).parquet(folder)
+    # The partition folders written, from the file listing (no data scan).
+    files = df.sparkSession.read.schema(laid.schema).parquet(folder).inputFiles()
+    marker = f"/{layout.name}="
+    keys = sorted({f[f.index(marker) + len(marker):].split("/", 1)[0] for f in files if marker in f})
+    return version, [(f"{folder}/{layout.name}={k}", k) for k in keys]
+
+
+def stage_table(df: DataFrame, path: str, layout: Layout | None = None) -> "StagedWrite":
+    """Write ``df`` as a candidate version without publishing it."""
+    version, parts = _write_data(df, path, layout)
+    return StagedWrite(df.sparkSession, path, version, parts, df.schema)
+
+
+@dataclass
+class StagedWrite:
+    """A fully written but unpublished version of a table."""
+
+    spark: SparkSession
+    path: str
+    version: str
+    parts: list[tuple[str, str | None]]
+    schema: T.StructType
+
+    def read(self) -> DataFrame:
+        return _read_snapshot(self.spark, Snapshot(self.version, tuple(self.parts), self.schema))
+
+    def publish(self) -> None:
+        """Make this version the table's current one, replacing it whole."""
+        _commit(self.spark, self.path, self.version, self.parts, self.schema)
+
+
+def replace_table(df: DataFrame, path: str, layout: Layout | None = None) -> DataFrame:
+    """Replace the table at ``path`` whole with ``df``; return the new rows."""
+    staged = stage_table(df, path, layout)
+    staged.publish()
+    return read_table(df.sparkSession, path)
+
+
+def append_table(df: DataFrame, path: str) -> DataFrame:
+    """Add ``df``'s rows to the table without rewriting stored rows."""
+    spark = df.sparkSession
+    snap = latest_snapshot(spark, path)
+    version, parts = _write_data(df, path, None)
+    old = list(snap.parts) if snap is not None else []
+    schema = snap.schema if snap is not None else df.schema
+    _commit(spark, path, version, old + parts, schema)
+    return read_table(spark, path)
+
+
+def replace_partitions(df: DataFrame, path: str, layout: Layout, keys: list[str]) -> DataFrame:
+    """Replace the partitions ``keys`` of a laid-out table with ``df``'s rows.
+
+    ``df`` must only hold rows of those partitions.  Partitions outside
+    ``keys`` keep their stored folders; a key in ``keys`` that gets no rows
+    ends up empty.
+    """
+    spark = df.sparkSession
+    snap = latest_snapshot(spark, path)
+    version, parts = _write_data(df, path, layout)
+    wanted = set(keys)
+    stray = [k for _, k in parts if k not in wanted]
+    if stray:
+        raise ValueError(f"rows outside the replaced partitions: {stray[:5]}")
+    kept = [(p, k) for p, k in (snap.parts if snap is not None else ()) if k not in wanted]
+    schema = snap.schema if snap is not None else df.schema
+    _commit(spark, path, version, kept + parts, schema)
+    return read_table(spark, path)
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Materialise ``df`` as a published table, replaced whole, optionally
+    laid out by the calendar month of the date column ``partition_by``."""
+    return replace_table(df, path, month_layout(partition_by) if partition_by else None)

@@ -34,15 +34,15 @@ def parse_mixed_date(c: Column | str, default_year: int = 2026, allow_two_digit_
     t = trim_ws(c)
     month_day = F.concat(t, F.lit(f" {default_year}"))
     out = (
-        F.when(t.rlike(ISO_PREFIX), F.try_to_date(t.substr(1, 10), F.lit("yyyy-MM-dd")))
-        .when(t.rlike(DAY_MONTH_YEAR), F.try_to_date(t, F.lit("dd/MM/yyyy")))
+        F.when(t.rlike(ISO_PREFIX), F.try_to_date(t.substr(1, 10), "yyyy-MM-dd"))
+        .when(t.rlike(DAY_MONTH_YEAR), F.try_to_date(t, "dd/MM/yyyy"))
         .when(t.rlike(MONTH_NAME_DAY),
-              F.coalesce(F.try_to_date(month_day, F.lit("MMM d yyyy")),
-                         F.try_to_date(month_day, F.lit("MMMM d yyyy"))))
+              F.coalesce(F.try_to_date(month_day, "MMM d yyyy"),
+                         F.try_to_date(month_day, "MMMM d yyyy")))
     )
     if allow_two_digit_year:
         full = F.concat(t.substr(1, 6), two_digit_year(t.substr(7, 2)))
-        out = out.when(t.rlike(DAY_MONTH_YY), F.try_to_date(full, F.lit("dd-MM-yyyy")))
+        out = out.when(t.rlike(DAY_MONTH_YY), F.try_to_date(full, "dd-MM-yyyy"))
     return out
 
 

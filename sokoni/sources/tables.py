@@ -50,16 +50,20 @@ NO_KEY = "none"
 
 @dataclass(frozen=True)
 class Layout:
-    """Physical layout of a table: the partition key, as a named expression
-    over the table's own columns."""
+    """Physical layout of a table: partitions by the calendar month
+    (``yyyy-MM``) of one of its date or timestamp columns."""
 
-    name: str
-    expr: Column
+    date_col: str
+    name: str = "layout_month"
+
+    @property
+    def expr(self) -> Column:
+        return F.coalesce(F.date_format(F.col(self.date_col), "yyyy-MM"), F.lit(NO_KEY))
 
 
 def month_layout(date_col: str) -> Layout:
     """Partition by the calendar month of ``date_col`` (``yyyy-MM``)."""
-    return Layout("layout_month", F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit(NO_KEY)))
+    return Layout(date_col)
 
 
 @dataclass(frozen=True)

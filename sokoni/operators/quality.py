@@ -11,6 +11,7 @@ in one join task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -388,18 +389,22 @@ def rule_violations(rule: str, models: Mapping[str, DataFrame]) -> DataFrame:
     raise KeyError(rule)
 
 
-def _violations(test: ModelTest, models: Mapping[str, DataFrame]) -> Column:
-    """Violation count of one test as a scalar subquery."""
+def _violations(test: ModelTest, models: Mapping[str, DataFrame]) -> DataFrame:
+    """One-row DataFrame with the violation count of one test."""
+    if test.kind == "not_null":
+        return models[test.model].agg(F.count_if(F.col(test.column).isNull()).alias("violations"))
     if test.kind == "unique":
-        return check_unique(models[test.model], test.column).agg(F.count(F.lit(1))).scalar()
-    if test.kind == "relationships":
+        found = check_unique(models[test.model], test.column)
+    elif test.kind == "relationships":
         found = check_relationship(models[test.model], test.column, models[test.parent], test.parent_column)
-        return found.agg(F.coalesce(F.sum("child_rows"), F.lit(0))).scalar()
-    if test.kind == "accepted_values":
-        return check_accepted_values(models[test.model], test.column, test.values).agg(F.count(F.lit(1))).scalar()
-    if test.kind == "rule":
-        return rule_violations(test.model, models).agg(F.count(F.lit(1))).scalar()
-    raise ValueError(test.kind)
+        return found.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("violations"))
+    elif test.kind == "accepted_values":
+        found = check_accepted_values(models[test.model], test.column, test.values)
+    elif test.kind == "rule":
+        found = rule_violations(test.model, models)
+    else:
+        raise ValueError(test.kind)
+    return found.agg(F.count(F.lit(1)).alias("violations"))
 
 
 def tests_of(models: Mapping[str, DataFrame], tests: Sequence[ModelTest] = MODEL_TESTS) -> list[ModelTest]:
@@ -410,28 +415,34 @@ def tests_of(models: Mapping[str, DataFrame], tests: Sequence[ModelTest] = MODEL
     return [t for t in tests if has(t)]
 
 
+SUITE_SCHEMA = T.StructType([
+    T.StructField("test_name", T.StringType()),
+    T.StructField("test_type", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("violations", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
+
+
 def model_test_suite(spark: SparkSession, models: Mapping[str, DataFrame],
-                     tests: Sequence[ModelTest] | None = None) -> DataFrame:
+                     tests: Sequence[ModelTest] | None = None, parallelism: int = 16) -> DataFrame:
     """Run the declared tests over built models: one row per test with its
-    violation count and status.  NOT NULL tests of one model share a single
-    aggregate; other tests are one small aggregate each."""
+    violation count and status.
+
+    Each test is a small aggregate job over its model; up to
+    ``parallelism`` of them are submitted at once so the cluster runs them
+    side by side.  Only the counts, one number per test, come back.
+    """
     tests = tests_of(models) if tests is None else list(tests)
-    rows: list[Column] = []
-    not_null: dict[str, list[ModelTest]] = {}
-    for t in tests:
-        if t.kind == "not_null":
-            not_null.setdefault(t.model, []).append(t)
-    fused = {
-        m: models[m].agg(*[F.count_if(F.col(t.column).isNull()).alias(t.column) for t in ts])
-        for m, ts in not_null.items()
-    }
-    for t in tests:
-        count = fused[t.model].select(t.column).scalar() if t.kind == "not_null" else _violations(t, models)
-        rows.append(F.struct(
-            F.lit(t.name).alias("test_name"), F.lit(t.kind).alias("test_type"), F.lit(t.model).alias("model"),
-            F.lit(t.column).cast("string").alias("column_name"), count.cast("bigint").alias("violations")))
-    report = spark.range(1).select(F.inline(F.array(*rows)))
-    return report.withColumn("status", F.when(F.col("violations") > 0, F.lit(FAIL)).otherwise(F.lit(PASS)))
+
+    def run(t: ModelTest) -> tuple:
+        n = int(_violations(t, models).first()["violations"] or 0)
+        return (t.name, t.kind, t.model, t.column, n, FAIL if n > 0 else PASS)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(run, tests))
+    return spark.createDataFrame(rows, SUITE_SCHEMA)
 
 
 def failing_models(report: DataFrame) -> list[str]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,9 +201,12 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     """
     warehouse = _dest(spark, warehouse, "daily_build")
     m = Models(spark, root)
-    staged: dict[str, StagedWrite] = {}
-    for name in PUBLISHED_TABLES:
-        staged[name] = stage_table(getattr(m, name)(), f"{warehouse}/{name}", TABLE_LAYOUTS.get(name))
+    def write(name: str) -> StagedWrite:
+        return stage_table(getattr(m, name)(), f"{warehouse}/{name}", TABLE_LAYOUTS.get(name))
+
+    # Independent tables are written by concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(PUBLISHED_TABLES)) as pool:
+        staged: dict[str, StagedWrite] = dict(zip(PUBLISHED_TABLES, pool.map(write, PUBLISHED_TABLES)))
     built = {name: s.read() for name, s in staged.items()}
     metrics = MT.metrics_daily(built["fct_orders"], built["fct_deliveries"], built["fct_inventory_snapshots"])
     staged["metrics_daily"] = stage_table(metrics, f"{warehouse}/metrics_daily")

@@ -48,10 +48,14 @@ def fct_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     A line whose order is missing is kept once with those four NULL.  The
     join is on order_id; a skewed order is split by adaptive execution,
-    which can divide the streamed (line) side of a left join.
+    which can divide the streamed (line) side of a left join.  Lines with a
+    NULL order_id can match nothing, so each gets its own never-matching
+    join key instead of all hashing to one task.
     """
-    o = orders.select("order_id", "order_date", "order_status", "channel", "customer_id")
-    j = items.join(o, "order_id", "left")
+    o = orders.select(F.col("order_id").alias("_order_key"), "order_date", "order_status", "channel", "customer_id")
+    keyed = items.withColumn("_order_key", F.coalesce(
+        F.col("order_id"), F.concat(F.lit("\u0000unmatched:"), F.xxhash64(*items.columns).cast("string"))))
+    j = keyed.join(o, "_order_key", "left")
     line_cost = (F.col("quantity") * F.col("unit_cost")).cast(MONEY_SUM)
     return j.select(
         "order_item_id", "order_id", "product_id", "order_date", "order_status", "channel",

@@ -8,7 +8,7 @@ tab into typed, canonical values with column expressions only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sokoni.functions.codes import (
@@ -47,10 +47,16 @@ def drop_junk_keys(df: DataFrame, key: str, header_like: str | None = None) -> D
 def dedupe_most_complete(df: DataFrame, keys: list[str], score_cols: list[str]) -> DataFrame:
     """Keep one row per key: the one with most non-NULL ``score_cols``, then
     the smallest values of ``score_cols`` in order (NULL first), so the
-    choice never depends on input order."""
-    filled = sum((F.col(c).isNotNull().cast("int") for c in score_cols), F.lit(0))
-    w = Window.partitionBy(*keys).orderBy(filled.desc(), *[F.col(c).asc_nulls_first() for c in score_cols])
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    choice never depends on input order.
+
+    The pick is the minimum of a struct (fewest missing, then the columns),
+    an aggregate that reduces each key map-side however many rows it has.
+    """
+    missing = sum((F.col(c).isNull().cast("int") for c in score_cols), F.lit(0))
+    others = [c for c in df.columns if c not in keys and c not in score_cols]
+    best = df.groupBy(*keys).agg(F.min(F.struct(missing.alias("_missing"), *[F.col(c) for c in score_cols + others]))
+                                 .alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in score_cols + others]).select(*df.columns)
 
 
 def stg_ops_zone_master(raw_zones: DataFrame) -> DataFrame:

@@ -335,32 +335,40 @@ def append_inventory_movements(spark: SparkSession, table: str, snapshots: DataF
 
 # ------------------------------------------------------ gated publication
 
-def publish_metrics_if_valid(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Write daily metrics to a staging location, check them as written,
-    and publish them only if no check fails.  Returns the check report;
-    on failure the published table stays exactly as it was."""
-    table = _dest(spark, table, "metrics_daily")
-    candidate = stage_table(Models(spark, root).metrics_daily(), table)
-    written = candidate.read()
+def metric_release_checks(written: DataFrame) -> DataFrame:
+    """The three release checks of daily metrics: repeated dates, missing
+    dates and rows outside their bounds, one report row each."""
+    spark = written.sparkSession
 
     def count(df: DataFrame):
         return df.agg(F.count(F.lit(1)).cast("double")).scalar()
 
     checks = F.array(*[
-        F.struct(F.lit("metrics_daily").alias("table_name"), F.lit(name).alias("check_name"),
-                 value.alias("value"))
+        F.struct(F.lit("metrics_daily").alias("table_name"), F.lit(name).alias("check_name"), value.alias("value"))
         for name, value in (
             ("unique_metric_date", count(Q.check_unique(written, "metric_date"))),
             ("not_null_metric_date", count(Q.check_not_null(written, "metric_date"))),
             ("within_bounds", count(Q.check_metric_bounds(written))),
         )
     ])
-    report = spark.range(1).select(F.inline(checks)).withColumn(
+    return spark.range(1).select(F.inline(checks)).withColumn(
         "status", F.when(F.col("value") > 0, F.lit(Q.FAIL)).otherwise(F.lit(Q.PASS)))
-    rows = report.collect()
+
+
+def publish_if_valid(candidate: DataFrame, table: str, checks=metric_release_checks) -> DataFrame:
+    """Write ``candidate`` to a staging location, run ``checks`` on it as
+    written, and publish it only if no check fails.  Returns the report; on
+    failure the published table stays exactly as it was."""
+    staged = stage_table(candidate, table)
+    rows = checks(staged.read()).collect()
     if not any(r["status"] == Q.FAIL for r in rows):
-        candidate.publish()
-    return spark.createDataFrame(rows, report.schema)
+        staged.publish()
+    return candidate.sparkSession.createDataFrame(rows, Q.REPORT_SCHEMA)
+
+
+def publish_metrics_if_valid(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Publish daily metrics only if none of their release checks fails."""
+    return publish_if_valid(Models(spark, root).metrics_daily(), _dest(spark, table, "metrics_daily"))
 
 
 def upsert_all_orders(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

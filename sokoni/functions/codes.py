@@ -84,14 +84,22 @@ def classify_keywords(c: Column | str, rules: Sequence[tuple[str, str]] = VEHICL
     return out.otherwise(default) if out is not None else F.lit(default)
 
 
-def canonical_county(c: Column | str, aliases: dict[str, str] = COUNTY_ALIASES) -> Column:
-    """County name: known aliases mapped, anything else title-cased; NULL stays NULL."""
+def canonicalize(c: Column | str, aliases: dict[str, str], fallback: Column | None = None) -> Column:
+    """Map trimmed, lower-cased values through ``aliases``; other values
+    become ``fallback`` of the trimmed text (the trimmed text itself by
+    default).  NULL stays NULL."""
     t = trim_ws(c)
     low = F.lower(t)
     out = None
     for alias, name in aliases.items():
         out = F.when(low == alias, name) if out is None else out.when(low == alias, name)
-    return out.otherwise(title_case(t))
+    rest = t if fallback is None else fallback
+    return rest if out is None else out.otherwise(rest)
+
+
+def canonical_county(c: Column | str, aliases: dict[str, str] = COUNTY_ALIASES) -> Column:
+    """County name: known aliases mapped, anything else title-cased; NULL stays NULL."""
+    return canonicalize(c, aliases, title_case(trim_ws(c)))
 
 
 def canonical_status(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ non-alphanumeric character.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OUTER_WS = r"(?U)^\s+|\s+$"
@@ -56,3 +56,17 @@ def sanitize_name(c: Column | str) -> Column:
     outside ``[a-z0-9_]`` replaced by ``_`` and outer underscores stripped."""
     low = F.lower(trim_ws(c))
     return F.regexp_replace(F.regexp_replace(low, r"[^a-z0-9_]", "_"), r"^_+|_+$", "")
+
+
+TEXT_STYLES = ("trim", "lower", "upper", "title", "null_if_blank")
+
+
+def normalize_text(df: DataFrame, spec: dict[str, str]) -> DataFrame:
+    """Trim each column named in ``spec``, then apply its style: ``lower``,
+    ``upper``, ``title``, ``null_if_blank`` or just ``trim``."""
+    styles = {"trim": lambda t: t, "lower": F.lower, "upper": F.upper, "title": title_case,
+              "null_if_blank": lambda t: F.when(t != "", t)}
+    unknown = set(spec.values()) - set(styles)
+    if unknown:
+        raise ValueError(f"unknown text styles: {sorted(unknown)}")
+    return df.select(*[styles[spec[c]](trim_ws(c)).alias(c) if c in spec else F.col(c) for c in df.columns])

@@ -216,60 +216,121 @@ def check_metric_bounds(metrics: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ measured checks
 
-def _status_min(v: Column) -> Column:
-    return F.when(v < 0, F.lit(FAIL)).otherwise(F.lit(PASS))
+@dataclass(frozen=True)
+class MeasuredCheck:
+    """A measured check: an aggregate of one table compared with thresholds.
+
+    ``measure`` is ``row_count``, ``duplicate_count`` (distinct non-NULL
+    values of ``column`` occurring more than once), ``missing_count``
+    (NULLs in ``column``) or ``min`` (minimum of ``column``; a NULL minimum
+    passes).  The check fails when the value is above ``fail_above``,
+    below ``fail_below`` or, for ``fail_when_zero``, zero; otherwise it warns
+    outside ``[warn_below, warn_above]``; otherwise it passes.
+    """
+
+    table: str
+    name: str
+    measure: str
+    column: str | None = None
+    fail_above: float | None = None
+    fail_below: float | None = None
+    fail_when_zero: bool = False
+    warn_below: float | None = None
+    warn_above: float | None = None
+
+
+def check_row_count(name: str = "row_count_positive", table: str = "", warn_below: float | None = None,
+                    warn_above: float | None = None) -> MeasuredCheck:
+    """Rows in the table: fails when empty; optionally warns outside a range."""
+    return MeasuredCheck(table, name, "row_count", fail_when_zero=warn_below is None and warn_above is None,
+                         warn_below=warn_below, warn_above=warn_above)
+
+
+def check_duplicate_count(col: str, name: str | None = None, table: str = "") -> MeasuredCheck:
+    """Number of repeated non-NULL values of ``col``; must be 0."""
+    return MeasuredCheck(table, name or f"duplicate_{col}", "duplicate_count", col, fail_above=0)
+
+
+def check_missing_count(col: str, name: str | None = None, table: str = "") -> MeasuredCheck:
+    """Number of NULLs in ``col``; must be 0."""
+    return MeasuredCheck(table, name or f"missing_{col}", "missing_count", col, fail_above=0)
+
 
+def check_min(col: str, bound: float = 0, name: str | None = None, table: str = "") -> MeasuredCheck:
+    """Minimum of ``col``; must be at least ``bound`` (a NULL minimum passes)."""
+    return MeasuredCheck(table, name or f"min_{col}", "min", col, fail_below=bound)
 
-def raw_quality_scan(orders: DataFrame, inventory: DataFrame, warn_below: int = 100,
-                     warn_above: int = 10_000) -> DataFrame:
-    """The ten release checks on raw orders and inventory snapshots.
 
-    One fused aggregate per table measures row counts, NULL keys and
-    minimums; repeated order ids need one grouped count.
+def _measure(c: MeasuredCheck) -> Column:
+    if c.measure == "row_count":
+        return F.count(F.lit(1)).cast("double")
+    if c.measure == "missing_count":
+        return F.count_if(F.col(c.column).isNull()).cast("double")
+    if c.measure == "min":
+        return F.min(F.col(c.column)).cast("double")
+    raise ValueError(c.measure)
+
+
+def _status(c: MeasuredCheck, v: Column) -> Column:
+    fail = F.lit(False)
+    if c.fail_when_zero:
+        fail = fail | (v == 0)
+    if c.fail_above is not None:
+        fail = fail | (v > c.fail_above)
+    if c.fail_below is not None:
+        fail = fail | (v < c.fail_below)
+    warn = F.lit(False)
+    if c.warn_below is not None:
+        warn = warn | (v < c.warn_below)
+    if c.warn_above is not None:
+        warn = warn | (v > c.warn_above)
+    return (F.when(F.coalesce(fail, F.lit(False)), F.lit(FAIL))
+            .when(F.coalesce(warn, F.lit(False)), F.lit(WARN)).otherwise(F.lit(PASS)))
+
+
+def run_checks(tables: Mapping[str, DataFrame], suite: Sequence[MeasuredCheck]) -> DataFrame:
+    """One report row per check: ``table_name, check_name, value, status``.
+
+    All row counts, NULL counts and minimums of one table are measured in a
+    single aggregate over it; each duplicate count is one grouped count.
     """
-    spark = orders.sparkSession
-    o = orders.agg(
-        F.count(F.lit(1)).cast("double").alias("rows"),
-        F.count_if(F.col("order_id").isNull()).cast("double").alias("missing"),
-        F.min("net_revenue").cast("double").alias("min_net"),
-        F.min("gross_amount").cast("double").alias("min_gross"),
-        F.min("discount_amount").cast("double").alias("min_discount"),
-    )
-    dup = check_unique(orders, "order_id").agg(F.count(F.lit(1)).cast("double")).scalar()
-    i = inventory.agg(
-        F.count(F.lit(1)).cast("double").alias("rows"),
-        F.count_if(F.col("product_id").isNull()).cast("double").alias("missing"),
-        F.min("qty_on_hand").cast("double").alias("min_qty"),
-    )
-    o_rows, i_rows = o.select("rows").scalar(), i.select("rows").scalar()
-
-    def row(table: str, check: str, value: Column, status: Column) -> Column:
-        return F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-                        value.cast("double").alias("value"), status.alias("status"))
-
-    def positive(v: Column) -> Column:
-        return F.when(v == 0, F.lit(FAIL)).otherwise(F.lit(PASS))
-
-    def above0(v: Column) -> Column:
-        return F.when(v > 0, F.lit(FAIL)).otherwise(F.lit(PASS))
-
-    mn, mg, md = o.select("min_net").scalar(), o.select("min_gross").scalar(), o.select("min_discount").scalar()
-    i_missing, i_min = i.select("missing").scalar(), i.select("min_qty").scalar()
-    o_missing = o.select("missing").scalar()
-    rows = F.array(
-        row("orders", "row_count_positive", o_rows, positive(o_rows)),
-        row("orders", "duplicate_order_id", dup, above0(dup)),
-        row("orders", "missing_order_id", o_missing, above0(o_missing)),
-        row("orders", "min_net_revenue", mn, _status_min(mn)),
-        row("orders", "min_gross_amount", mg, _status_min(mg)),
-        row("orders", "min_discount_amount", md, _status_min(md)),
-        row("orders", "row_count_range", o_rows,
-            F.when((o_rows < warn_below) | (o_rows > warn_above), F.lit(WARN)).otherwise(F.lit(PASS))),
-        row("inventory_snapshots", "row_count_positive", i_rows, positive(i_rows)),
-        row("inventory_snapshots", "missing_product_id", i_missing, above0(i_missing)),
-        row("inventory_snapshots", "min_qty_on_hand", i_min, _status_min(i_min)),
-    )
-    return spark.range(1).select(F.inline(rows))
+    spark = next(iter(tables.values())).sparkSession
+    fused: dict[str, DataFrame] = {}
+    for t in dict.fromkeys(c.table for c in suite):
+        plain = [c for c in suite if c.table == t and c.measure != "duplicate_count"]
+        if plain:
+            fused[t] = tables[t].agg(*[_measure(c).alias(f"m{i}") for i, c in enumerate(plain)])
+    entries = []
+    for c in suite:
+        if c.measure == "duplicate_count":
+            value = check_unique(tables[c.table], c.column).agg(F.count(F.lit(1)).cast("double")).scalar()
+        else:
+            plain = [x for x in suite if x.table == c.table and x.measure != "duplicate_count"]
+            value = fused[c.table].select(f"m{plain.index(c)}").scalar()
+        entries.append(F.struct(F.lit(c.table).alias("table_name"), F.lit(c.name).alias("check_name"),
+                                value.alias("value"), _status(c, value).alias("status")))
+    return spark.range(1).select(F.inline(F.array(*entries)))
+
+
+# The ten release checks on raw orders and inventory snapshots.
+RAW_SUITE: tuple[MeasuredCheck, ...] = (
+    check_row_count(table="orders"),
+    check_duplicate_count("order_id", "duplicate_order_id", "orders"),
+    check_missing_count("order_id", "missing_order_id", "orders"),
+    check_min("net_revenue", 0, "min_net_revenue", "orders"),
+    check_min("gross_amount", 0, "min_gross_amount", "orders"),
+    check_min("discount_amount", 0, "min_discount_amount", "orders"),
+    check_row_count("row_count_range", "orders", warn_below=100, warn_above=10_000),
+    check_row_count(table="inventory_snapshots"),
+    check_missing_count("product_id", "missing_product_id", "inventory_snapshots"),
+    check_min("qty_on_hand", 0, "min_qty_on_hand", "inventory_snapshots"),
+)
+
+
+def raw_quality_scan(orders: DataFrame, inventory: DataFrame, suite: Sequence[MeasuredCheck] = RAW_SUITE) -> DataFrame:
+    """The ten release checks on raw orders and inventory snapshots, each
+    reported with its measured value and pass, warn or fail."""
+    return run_checks({"orders": orders, "inventory_snapshots": inventory}, suite)
 
 
 def failed_checks(report: DataFrame) -> DataFrame:

@@ -250,27 +250,41 @@ def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFra
     return read_table(spark, path)
 
 
-def backfill_fct_orders(spark: SparkSession, root: str, table: str, start: dt.date | str,
-                        end: dt.date | str) -> DataFrame:
-    """Recompute fct_orders for ``[start, end]`` and replace exactly that
-    range in the stored table, keeping every row outside it.
-
-    Only the months overlapping the range are rewritten: their stored rows
-    outside the range are carried over and the range is recomputed from
-    the current exports (the date filter reaches the order scan).
-    Returns the whole stored table after the run.
-    """
+def _dates(start: dt.date | str, end: dt.date | str) -> tuple[dt.date, dt.date]:
     start_d, end_d = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     if start_d > end_d:
         raise ValueError(f"backfill start {start_d} is after end {end_d}")
-    m = Models(spark, root)
-    fresh = M.fct_orders(m.int_order_totals(), start_d, end_d)
-    layout = TABLE_LAYOUTS["fct_orders"]
+    return start_d, end_d
+
+
+def backfill_range(fresh: DataFrame, path: str, date_col: str, start: dt.date | str,
+                   end: dt.date | str) -> DataFrame:
+    """Replace the rows of ``[start, end]`` (by ``date_col``) in the table at
+    ``path``, laid out by the month of ``date_col``, with ``fresh``.
+
+    Rows outside the range stay as stored, stored rows inside it are all
+    removed (also on dates ``fresh`` no longer has), and only the months
+    overlapping the range are rewritten.  ``start`` later than ``end`` is
+    rejected before anything is written.  Returns the table after the run.
+    """
+    start_d, end_d = _dates(start, end)
+    spark = fresh.sparkSession
+    layout = month_layout(date_col)
     keys = months_between(start_d, end_d)
-    stored = _stored_or_empty(spark, table, fresh)
-    in_months = stored.filter(layout.expr.isin(*keys))
-    keep = in_months.filter(~F.col("order_date").between(F.lit(start_d), F.lit(end_d)))
-    return replace_partitions(keep.unionByName(fresh), table, layout, keys)
+    in_range = F.col(date_col).cast("date").between(F.lit(start_d), F.lit(end_d))
+    stored = _stored_or_empty(spark, path, fresh)
+    keep = stored.filter(layout.expr.isin(*keys)).filter(~in_range)
+    return replace_partitions(keep.unionByName(fresh.filter(in_range).select(*stored.columns)), path, layout, keys)
+
+
+def backfill_fct_orders(spark: SparkSession, root: str, table: str, start: dt.date | str,
+                        end: dt.date | str) -> DataFrame:
+    """Recompute fct_orders for ``[start, end]`` from the current exports
+    and replace exactly that range in the stored table (the date filter
+    reaches the order scan).  Returns the whole stored table."""
+    start_d, end_d = _dates(start, end)
+    fresh = M.fct_orders(Models(spark, root).int_order_totals(), start_d, end_d)
+    return backfill_range(fresh, table, "order_date", start_d, end_d)
 
 
 # ---------------------------------------------------------------- upsert

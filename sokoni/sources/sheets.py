@@ -96,32 +96,41 @@ def tab_columns(headers: DataFrame) -> list[str]:
     return [r["name"] for r in pairs.orderBy("pos", "name").collect()]
 
 
-def ingest_sheet_tab(sheet_rows: DataFrame, tab: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows of one tab across all exports, as strings under header names.
-
-    Lines above the header and lines whose cells are all blank are dropped;
-    a repeated header inside the data is an ordinary row.  Cells are
-    matched to header positions by name, missing trailing cells become
+def ingest_sheet_grid(grid: DataFrame, header_row_index: int, columns: Sequence[str] | None = None,
+                      group_cols: Sequence[str] = ("export_id",)) -> DataFrame:
+    """Rows of a sheet grid ``(row_idx, cells)`` under its header's names.
+
+    The header is the line at ``header_row_index`` of each group (by default
+    each export).  Lines above it and lines whose cells are all blank are
+    dropped; a repeated header inside the data is an ordinary row.  Cells
+    are matched to header positions by name, missing trailing cells become
     ``""`` and cells beyond the header are dropped.  ``columns`` fixes the
     output columns; by default they are discovered from the headers.
     """
-    header_row = header_row_of(tab)
-    lines = distinct_lines(sheet_rows.filter(F.col("tab") == tab))
-    headers = header_lines(lines).select("export_id", "names")
+    groups = [c for c in group_cols if c in grid.columns]
+    lines = grid.dropDuplicates([*groups, "row_idx"])
+    headers = lines.filter(F.col("row_idx") == header_row_index).select(
+        *groups, column_names(F.col("cells")).alias("names"))
     if columns is None:
         columns = tab_columns(headers)
     data = lines.filter(
-        (F.col("row_idx") > header_row)
+        (F.col("row_idx") > header_row_index)
         & F.coalesce(F.exists("cells", lambda c: ~F.coalesce(is_blank(c), F.lit(True))), F.lit(False))
     )
-    j = data.join(headers, "export_id", "inner")
-    out = [F.col("export_id"), F.col("row_idx").cast("bigint").alias("row_idx")]
+    j = data.join(headers, groups, "inner") if groups else data.crossJoin(headers)
+    out = [F.col(c) for c in groups] + [F.col("row_idx").cast("bigint").alias("row_idx")]
     for name in columns:
         idx = F.array_position(F.col("names"), F.lit(name)).cast("int")
         out.append(F.when(idx > 0, F.coalesce(F.get(F.col("cells"), idx - 1), F.lit(""))).otherwise(F.lit("")).alias(name))
     return j.select(*out)
 
 
+def ingest_sheet_tab(sheet_rows: DataFrame, tab: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows of one tab across all exports, as strings under header names
+    (see ``ingest_sheet_grid``); the header line is the tab's known one."""
+    return ingest_sheet_grid(sheet_rows.filter(F.col("tab") == tab).drop("tab"), header_row_of(tab), columns)
+
+
 def ingest_zone_tab(sheet_rows: DataFrame) -> DataFrame:
     """The zone master tab: header on line 2."""
     return ingest_sheet_tab(sheet_rows, ZONE_TAB)

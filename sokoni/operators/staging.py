@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sokoni.functions.codes import rewrite_key_prefix
-from sokoni.schemas import MONEY, RAW_SCHEMAS, staged_schema
+from sokoni.schemas import RAW_SCHEMAS, staged_schema
 
 # Zone ids of the order system start ZN; the ops sheet writes Z.
 ORDER_ZONE_PREFIX = "ZN"
@@ -84,4 +84,3 @@ STAGING_MODELS = {
     "stg_supplier_orders": ("supplier_orders", stg_supplier_orders),
 }
 
-__all__ = [name for name in STAGING_MODELS] + ["STAGING_MODELS", "MONEY"]

@@ -32,6 +32,7 @@ from sokoni.operators import reports as R
 from sokoni.operators import marts as M
 from sokoni.operators import metrics as MT
 from sokoni.operators import ops_sheets as O
+from sokoni.operators import performance as P
 from sokoni.operators import staging as S
 from sokoni.sources import sheets as SH
 from sokoni.schemas import RAW_EXPORTS, RAW_SCHEMAS
@@ -200,6 +201,15 @@ class Models:
     def dim_vehicles(self) -> DataFrame:
         return O.dim_vehicles(self.stg_ops_vehicle_log())
 
+    # performance reports
+    @_once
+    def supplier_performance(self) -> DataFrame:
+        return P.supplier_performance(self.fct_supplier_orders(), self.dim_suppliers())
+
+    @_once
+    def zone_delivery_performance(self) -> DataFrame:
+        return P.zone_delivery_performance(self.fct_deliveries(), self.dim_delivery_zones())
+
     # metrics
     @_once
     def orders_by_day(self) -> DataFrame:
@@ -435,6 +445,8 @@ dim_vehicles = _model("dim_vehicles")
 ingest_zone_tab_rows = _model("ingest_zone_tab")
 ingest_roster_tab_rows = _model("ingest_roster_tab")
 ingest_vehicle_tab_rows = _model("ingest_vehicle_tab")
+supplier_performance = _model("supplier_performance")
+zone_delivery_performance = _model("zone_delivery_performance")
 customer_segments = _model("customer_segments")
 customer_channels = _model("customer_channels")
 ai_daily_metrics = _model("ai_daily_metrics")

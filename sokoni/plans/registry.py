@@ -85,4 +85,6 @@ QUERIES: dict[str, Job] = {
     "model_test_suite": models.model_test_suite,
     "upsert_fct_orders": jobs.upsert_all_orders,
     "publish_metrics_if_valid": jobs.publish_metrics_if_valid,
+    "supplier_performance": models.supplier_performance,
+    "zone_delivery_performance": models.zone_delivery_performance,
 }

@@ -36,6 +36,7 @@ from sokoni.operators import performance as P
 from sokoni.operators import staging as S
 from sokoni.sources import sheets as SH
 from sokoni.schemas import RAW_EXPORTS, RAW_SCHEMAS
+from sokoni.session import configure
 from sokoni.sources.raw import RawTables
 
 
@@ -52,9 +53,14 @@ def _once(build: Callable[["Models"], DataFrame]) -> Callable[["Models"], DataFr
 
 
 class Models:
-    """Lazily built models over the raw exports in ``root``."""
+    """Lazily built models over the raw exports in ``root``.
+
+    Dates and times are taken in UTC, so the session is switched to UTC and
+    adaptive execution when models are built.
+    """
 
     def __init__(self, spark: SparkSession, root: str, raw: RawTables | None = None):
+        configure(spark)
         self.spark = spark
         self.root = root
         self.raw = raw or RawTables(spark, root)

@@ -129,10 +129,14 @@ def _write_data(df: DataFrame, path: str, layout: Layout | None) -> tuple[str, l
     if layout is None:
         df.write.mode("errorifexists").parquet(folder)
         return version, [(folder, None)]
-    laid = df.withColumn(layout.name, layout.expr)
+    # Rebalance on the partition key: each month's rows meet in few tasks,
+    # and adaptive execution splits a large month into advisory-size pieces,
+    # so the files per month follow its size, not the number of input tasks.
+    laid = df.withColumn(layout.name, layout.expr).hint("rebalance", layout.name)
     laid.write.mode("errorifexists").partitionBy(layout.name).parquet(folder)
     # The partition folders written, from the file listing (no data scan).
-    files = df.sparkSession.read.schema(laid.schema).parquet(folder).inputFiles()
+    with_key = T.StructType(list(df.schema.fields) + [T.StructField(layout.name, T.StringType())])
+    files = df.sparkSession.read.schema(with_key).parquet(folder).inputFiles()
     marker = f"/{layout.name}="
     keys = sorted({f[f.index(marker) + len(marker):].split("/", 1)[0] for f in files if marker in f})
     return version, [(f"{folder}/{layout.name}={k}", k) for k in keys]

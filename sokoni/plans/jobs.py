@@ -32,6 +32,7 @@ from sokoni.sources.tables import (
     StagedWrite,
     latest_snapshot,
     month_layout,
+    read_partitions,
     read_table,
     replace_partitions,
     replace_table,
@@ -272,9 +273,12 @@ def backfill_range(fresh: DataFrame, path: str, date_col: str, start: dt.date |
     layout = month_layout(date_col)
     keys = months_between(start_d, end_d)
     in_range = F.col(date_col).cast("date").between(F.lit(start_d), F.lit(end_d))
-    stored = _stored_or_empty(spark, path, fresh)
-    keep = stored.filter(layout.expr.isin(*keys)).filter(~in_range)
-    return replace_partitions(keep.unionByName(fresh.filter(in_range).select(*stored.columns)), path, layout, keys)
+    if latest_snapshot(spark, path) is None:
+        touched = spark.createDataFrame([], fresh.schema)
+    else:
+        touched = read_partitions(spark, path, keys)
+    keep = touched.filter(~in_range)
+    return replace_partitions(keep.unionByName(fresh.filter(in_range).select(*touched.columns)), path, layout, keys)
 
 
 def backfill_fct_orders(spark: SparkSession, root: str, table: str, start: dt.date | str,
@@ -317,7 +321,8 @@ def upsert_fct_orders(spark: SparkSession, root: str, table: str, batch: DataFra
                .distinct())
     # The touched months: a handful of partition keys, bounded by the calendar.
     keys = [r["k"] for r in touched.collect()]
-    kept = stored.filter(layout.expr.isin(*keys)).join(ids, "order_id", "left_anti")
+    in_months = read_partitions(spark, table, keys) if latest_snapshot(spark, table) is not None else stored
+    kept = in_months.join(ids, "order_id", "left_anti")
     return replace_partitions(kept.unionByName(fresh.select(*stored.columns)), table, layout, keys)
 
 

@@ -109,6 +109,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return _read_snapshot(spark, snap)
 
 
+def read_partitions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current rows of the given partitions of a laid-out table; only
+    those partition folders are read."""
+    snap = latest_snapshot(spark, path)
+    if snap is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    wanted = set(keys)
+    return _read_snapshot(spark, Snapshot(snap.version, tuple(p for p in snap.parts if p[1] in wanted), snap.schema))
+
+
 def _read_snapshot(spark: SparkSession, snap: Snapshot) -> DataFrame:
     if not snap.parts:
         return spark.createDataFrame([], snap.schema)

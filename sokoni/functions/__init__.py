@@ -19,8 +19,8 @@ from sokoni.functions.masking import mask_value
 from sokoni.functions.text import blank_to_null, is_blank, normalize_text, sanitize_name, title_case, trim_ws
 
 __all__ = [
-    "blank_to_null", "canonical_county", "canonicalize", "normalize_text", "canonical_status", "classify_keywords", "is_blank",
-    "latest_non_null", "mask_value", "normalize_code", "normalize_phone", "parse_amount",
+    "blank_to_null", "canonical_county", "canonical_status", "canonicalize", "classify_keywords", "is_blank",
+    "latest_non_null", "mask_value", "normalize_code", "normalize_phone", "normalize_text", "parse_amount",
     "parse_mixed_date", "rewrite_key_prefix", "sanitize_name", "sunday_week", "surrogate_key",
     "title_case", "tristate_flag", "trim_ws", "two_digit_year",
 ]

@@ -202,6 +202,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     """
     warehouse = _dest(spark, warehouse, "daily_build")
     m = Models(spark, root)
+
     def write(name: str) -> StagedWrite:
         return stage_table(getattr(m, name)(), f"{warehouse}/{name}", TABLE_LAYOUTS.get(name))
 

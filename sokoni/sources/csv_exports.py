@@ -21,13 +21,27 @@ from sokoni.sources.tables import read_table, replace_table
 # File and report name of each export; the order system calls its orders "orders".
 EXPORT_FILE_NAMES: dict[str, str] = {name: ("orders" if name == "shop_orders" else name) for name in RAW_EXPORTS}
 
+# Reading: strict, and values keep their blanks exactly (" Nairobi", "kenya ").
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "mode": "FAILFAST",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Writing the same convention: NULL as an empty field, an empty string as
+# "", blanks kept (Spark's CSV writer trims them unless told otherwise).
+CSV_WRITE_OPTIONS: dict[str, str] = {
+    "header": "true",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "nullValue": "",
     "emptyValue": "\"\"",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 LOAD_REPORT_SCHEMA = T.StructType([
@@ -48,6 +62,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.csv(path)
 
 
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a headered CSV export in the convention the loader
+    reads (one file per task; coalesce first for a single file)."""
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
 def csv_path(src: str, name: str) -> str:
     return f"{src.rstrip('/')}/{EXPORT_FILE_NAMES.get(name, name)}.csv"
 

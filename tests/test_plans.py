@@ -101,3 +101,16 @@ def test_governed_read_refuses_other_views(spark, sf0001):
 def test_raw_tables_cover_the_exports(sf0001):
     present = {f[:-8] for f in os.listdir(sf0001) if f.endswith(".parquet")}
     assert set(RAW_TABLE_NAMES) <= present
+
+
+def test_daily_totals_reconcile_with_facts(spark, sf001):
+    m = Models(spark, sf001)
+    daily = m.metrics_daily().agg(F.sum("total_orders").alias("n"), F.sum("gmv").alias("gmv"),
+                                  F.sum("total_units").alias("units"), F.sum("deliveries_delivered").alias("d"),
+                                  F.sum("stockout_products").alias("s")).first()
+    delivered = m.fct_orders().filter(F.col("order_status") == "delivered").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("gross_amount").alias("gmv"), F.sum("total_quantity").alias("units")).first()
+    done = m.fct_deliveries().filter(F.col("delivery_status").isin("delivered", "delivered_late")).count()
+    stockouts = m.fct_inventory_snapshots().filter(F.col("stockout_flag")).count()
+    assert (daily["n"], daily["gmv"], daily["units"]) == (delivered["n"], delivered["gmv"], delivered["units"])
+    assert (daily["d"], daily["s"]) == (done, stockouts)

@@ -1,8 +1,8 @@
-"""Command-line entry for scheduled runs, for example with spark-submit::
+"""Command-line entry for scheduled runs (``python -m sokoni`` or spark-submit)::
 
-    spark-submit -m sokoni daily_build  /data/exports /warehouse
-    spark-submit -m sokoni raw_quality_scan /data/exports
-    spark-submit -m sokoni source_contract_check /data/exports --max-age-hours 30
+    spark-submit sokoni/__main__.py daily_build  /data/exports /warehouse
+    spark-submit sokoni/__main__.py raw_quality_scan /data/exports
+    spark-submit sokoni/__main__.py source_contract_check /data/exports --max-age-hours 30
 
 The exit status is 1 when a check fails (a release check, a source
 contract or a model test), so the scheduler stops the downstream work.

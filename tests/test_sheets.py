@@ -127,3 +127,19 @@ def test_vehicle_log_and_dimension(spark):
                    "last_service_cost_kes": Decimal("12000.00"), "total_cost_kes": Decimal("40000.00")}
     bad = O.drop_junk_keys(log, "vehicle_reg", "VEHICLE%").filter(F.col("vehicle_reg").startswith("VEH")).count()
     assert bad == 0
+
+
+def test_shared_zone_names_never_multiply_roster_rows(spark):
+    z, r = "Zone Master", "Driver Roster"
+    lines = [
+        ("e1", z, 2, ["Zone ID", "Zone Name", "County", "Dispatch Hub", "Active?"]),
+        ("e1", z, 3, ["Z001", "Karen", "NBO", "Hub A", "Y"]),
+        ("e1", z, 4, ["Z009", "KAREN", "NBO", "Hub B", "Y"]),
+        ("e1", r, 0, ["Date", "Driver Name", "Phone", "Zone", "Status"]),
+        ("e1", r, 1, ["2026-10-05", "asha", "", "karen", "active"]),
+        ("e1", r, 2, ["2026-10-06", "asha", "", "Z009", "active"]),
+    ]
+    sheet = rows(spark, lines)
+    zones = O.stg_ops_zone_master(ingest_sheet_tab(sheet, z))
+    roster = O.stg_ops_driver_roster(ingest_sheet_tab(sheet, r), zones).collect()
+    assert sorted((x["row_idx"], x["zone_unknown_flag"]) for x in roster) == [(1, False), (2, True)]

@@ -68,3 +68,39 @@ def zone_delivery_performance(fct_deliveries: DataFrame, dim_delivery_zones: Dat
                      F.col("deliveries_delivered").cast("double")).alias("on_time_delivery_rate"),
         "avg_delivery_minutes",
     )
+
+
+def inventory_days_of_cover(fct_inventory: DataFrame, order_items: DataFrame, orders: DataFrame,
+                            dim_products: DataFrame, dim_suppliers: DataFrame, window_days: int = 28) -> DataFrame:
+    """Per product and warehouse, at its latest snapshot: units available,
+    units sold on delivered orders of that warehouse in the ``window_days``
+    days up to the snapshot date, mean daily units, days of cover
+    (available units over mean daily units; NULL without sales), the
+    supplier's lead time, and whether to reorder now (cover shorter than
+    the lead time, or nothing available).
+
+    Sales are reduced to one row per product, warehouse and day before they
+    meet the snapshots; the latest snapshot per pair is an aggregate pick.
+    """
+    keys = ["product_id", "warehouse_id"]
+    latest = fct_inventory.groupBy(*keys).agg(
+        F.max(F.struct("snapshot_date", "qty_available", "qty_on_hand")).alias("s")).select(
+        *keys, "s.snapshot_date", "s.qty_available")
+    delivered = orders.filter(F.col("order_status") == "delivered").select("order_id", "warehouse_id", "order_date")
+    daily = order_items.join(delivered, "order_id", "inner").groupBy(
+        "product_id", "warehouse_id", "order_date").agg(F.sum("quantity").alias("units"))
+    in_window = (F.col("order_date") <= F.col("snapshot_date")) & (
+        F.col("order_date") > F.date_sub(F.col("snapshot_date"), window_days))
+    sold = latest.join(daily, keys, "left").groupBy(*keys, "snapshot_date", "qty_available").agg(
+        F.coalesce(F.sum(F.when(in_window, F.col("units"))), F.lit(0)).cast("bigint").alias("units_sold"))
+    lead = dim_products.select("product_id", "supplier_id").join(
+        dim_suppliers.groupBy("supplier_id").agg(F.min("lead_time_days").alias("lead_time_days")), "supplier_id", "left")
+    avg_daily = F.col("units_sold").cast("double") / F.lit(float(window_days))
+    cover = F.when(F.col("units_sold") > 0, F.col("qty_available").cast("double") / avg_daily)
+    out = sold.join(lead.select("product_id", "lead_time_days"), "product_id", "left").select(
+        *keys, "snapshot_date", "qty_available", "units_sold", avg_daily.alias("avg_daily_units"),
+        cover.alias("days_of_cover"), "lead_time_days",
+    )
+    reorder = F.coalesce(F.col("qty_available") <= 0, F.lit(False)) | F.coalesce(
+        F.col("days_of_cover") < F.col("lead_time_days"), F.lit(False))
+    return out.withColumn("reorder_now", reorder)

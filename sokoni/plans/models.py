@@ -212,6 +212,11 @@ class Models:
     def supplier_performance(self) -> DataFrame:
         return P.supplier_performance(self.fct_supplier_orders(), self.dim_suppliers())
 
+    @_once
+    def inventory_days_of_cover(self) -> DataFrame:
+        return P.inventory_days_of_cover(self.fct_inventory_snapshots(), self.stg_order_items(), self.stg_orders(),
+                                         self.dim_products(), self.dim_suppliers())
+
     @_once
     def zone_delivery_performance(self) -> DataFrame:
         return P.zone_delivery_performance(self.fct_deliveries(), self.dim_delivery_zones())
@@ -453,6 +458,7 @@ ingest_roster_tab_rows = _model("ingest_roster_tab")
 ingest_vehicle_tab_rows = _model("ingest_vehicle_tab")
 supplier_performance = _model("supplier_performance")
 zone_delivery_performance = _model("zone_delivery_performance")
+inventory_days_of_cover = _model("inventory_days_of_cover")
 customer_segments = _model("customer_segments")
 customer_channels = _model("customer_channels")
 ai_daily_metrics = _model("ai_daily_metrics")

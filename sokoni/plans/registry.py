@@ -87,4 +87,5 @@ QUERIES: dict[str, Job] = {
     "publish_metrics_if_valid": jobs.publish_metrics_if_valid,
     "supplier_performance": models.supplier_performance,
     "zone_delivery_performance": models.zone_delivery_performance,
+    "inventory_days_of_cover": models.inventory_days_of_cover,
 }

@@ -1,7 +1,6 @@
 -- Delivery attempts with elapsed minutes and the on-time flag.
-SELECT delivery_id, order_id, dispatch_at, delivered_at, promised_at, delivery_status, driver_id,
-       CASE WHEN starts_with(zone_id, 'ZN') THEN 'Z' || substr(zone_id, 3) ELSE zone_id END AS zone_id,
+SELECT delivery_id, order_id, dispatch_at, delivered_at, promised_at, delivery_status, driver_id, zone_id,
        trunc(epoch(delivered_at - dispatch_at) / 60)::BIGINT AS delivery_minutes,
        trunc(epoch(delivered_at - promised_at) / 60)::BIGINT AS minutes_vs_promise,
        coalesce(delivered_at <= promised_at, false) AS on_time_flag
-FROM deliveries
+FROM {{stg_deliveries}}

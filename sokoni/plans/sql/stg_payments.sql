@@ -1,2 +1,2 @@
 -- Typed staging of payments.
-SELECT payment_id, order_id, method, amount::DECIMAL(18,2) AS amount, status, paid_at FROM payments
+SELECT payment_id, order_id, method, amount::DECIMAL(18,2) AS amount, status, timezone('UTC', paid_at) AS paid_at FROM payments

@@ -49,13 +49,18 @@ def fct_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     A line whose order is missing is kept once with those four NULL.  The
     join is on order_id; a skewed order is split by adaptive execution,
     which can divide the streamed (line) side of a left join.  Lines with a
-    NULL order_id can match nothing, so each gets its own never-matching
-    join key instead of all hashing to one task.
+    NULL order_id can match nothing, so they bypass the join in a branch of
+    their own instead of all hashing to one task; that branch's filter is
+    answered from Parquet null counts, and neither branch reads columns the
+    query does not use.
     """
-    o = orders.select(F.col("order_id").alias("_order_key"), "order_date", "order_status", "channel", "customer_id")
-    keyed = items.withColumn("_order_key", F.coalesce(
-        F.col("order_id"), F.concat(F.lit("\u0000unmatched:"), F.xxhash64(*items.columns).cast("string"))))
-    j = keyed.join(o, "_order_key", "left")
+    order_cols = ("order_date", "order_status", "channel", "customer_id")
+    o = orders.select("order_id", *order_cols)
+    keyed = items.filter(F.col("order_id").isNotNull()).join(o, "order_id", "left")
+    types = {f.name: f.dataType for f in orders.schema.fields}
+    unkeyed = items.filter(F.col("order_id").isNull()).select(
+        *items.columns, *[F.lit(None).cast(types[c]).alias(c) for c in order_cols])
+    j = keyed.unionByName(unkeyed)
     line_cost = (F.col("quantity") * F.col("unit_cost")).cast(MONEY_SUM)
     return j.select(
         "order_item_id", "order_id", "product_id", "order_date", "order_status", "channel",

@@ -1,0 +1 @@
+"""The models: each a function from DataFrames to a DataFrame."""

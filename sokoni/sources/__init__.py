@@ -1,0 +1 @@
+"""Reading the exports (Parquet, CSV, workbook tabs) and publishing tables."""

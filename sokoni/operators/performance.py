@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sokoni.operators.metrics import COMPLETED_DELIVERY
+from sokoni.schemas import MONEY_SUM
 
 
 def supplier_performance(fct_supplier_orders: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
@@ -104,3 +105,28 @@ def inventory_days_of_cover(fct_inventory: DataFrame, order_items: DataFrame, or
     reorder = F.coalesce(F.col("qty_available") <= 0, F.lit(False)) | F.coalesce(
         F.col("days_of_cover") < F.col("lead_time_days"), F.lit(False))
     return out.withColumn("reorder_now", reorder)
+
+
+def product_margin_by_month(fct_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Per product category and calendar month of ordering, over lines of
+    delivered orders: units, revenue (line totals), cost of the lines with a
+    known unit cost, margin and margin as a share of revenue.
+
+    Lines are reduced to one row per product and month before the product
+    list is joined, so a staple product on many lines is collapsed map-side.
+    """
+    delivered = fct_order_items.filter(F.col("order_status") == "delivered")
+    by_product = delivered.groupBy("product_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum("quantity").alias("units"),
+        F.sum("line_total").alias("revenue"),
+        F.sum("line_cost").alias("cost"),
+        F.sum("line_margin").alias("margin"),
+    )
+    categories = dim_products.groupBy("product_id").agg(F.min("category").alias("category"))
+    agg = by_product.join(categories, "product_id", "left").groupBy("category", "month").agg(
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("cost").cast(MONEY_SUM).alias("cost"),
+        F.sum("margin").cast(MONEY_SUM).alias("margin"),
+    )
+    return agg.withColumn("margin_pct", F.try_divide(F.col("margin").cast("double"), F.col("revenue").cast("double")))

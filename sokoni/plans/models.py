@@ -217,6 +217,10 @@ class Models:
         return P.inventory_days_of_cover(self.fct_inventory_snapshots(), self.stg_order_items(), self.stg_orders(),
                                          self.dim_products(), self.dim_suppliers())
 
+    @_once
+    def product_margin_by_month(self) -> DataFrame:
+        return P.product_margin_by_month(self.fct_order_items(), self.dim_products())
+
     @_once
     def zone_delivery_performance(self) -> DataFrame:
         return P.zone_delivery_performance(self.fct_deliveries(), self.dim_delivery_zones())
@@ -459,6 +463,7 @@ ingest_vehicle_tab_rows = _model("ingest_vehicle_tab")
 supplier_performance = _model("supplier_performance")
 zone_delivery_performance = _model("zone_delivery_performance")
 inventory_days_of_cover = _model("inventory_days_of_cover")
+product_margin_by_month = _model("product_margin_by_month")
 customer_segments = _model("customer_segments")
 customer_channels = _model("customer_channels")
 ai_daily_metrics = _model("ai_daily_metrics")

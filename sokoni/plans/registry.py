@@ -88,4 +88,5 @@ QUERIES: dict[str, Job] = {
     "supplier_performance": models.supplier_performance,
     "zone_delivery_performance": models.zone_delivery_performance,
     "inventory_days_of_cover": models.inventory_days_of_cover,
+    "product_margin_by_month": models.product_margin_by_month,
 }

@@ -130,3 +130,27 @@ def product_margin_by_month(fct_order_items: DataFrame, dim_products: DataFrame)
         F.sum("margin").cast(MONEY_SUM).alias("margin"),
     )
     return agg.withColumn("margin_pct", F.try_divide(F.col("margin").cast("double"), F.col("revenue").cast("double")))
+
+
+def customer_cohort_retention(dim_customers: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Per signup-month cohort and later calendar month: the cohort's
+    customers, how many of them had a delivered order that month, and that
+    share.  A customer exported twice counts once, in the month of its
+    earliest signup date; customers without a signup date have no cohort.
+
+    Orders are first reduced to one row per customer and month, so a very
+    active customer is collapsed map-side before the join to the cohorts.
+    """
+    cohorts = dim_customers.filter(F.col("signup_date").isNotNull()).groupBy("customer_id").agg(
+        F.trunc(F.min("signup_date"), "month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = fct_orders.filter((F.col("order_status") == "delivered") & F.col("customer_id").isNotNull()).groupBy(
+        "customer_id", F.trunc("order_date", "month").alias("order_month")).agg(F.count(F.lit(1)).alias("_orders"))
+    per_month = active.join(cohorts, "customer_id", "inner").filter(F.col("order_month") >= F.col("cohort_month")) \
+        .groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("active_customers"))
+    return per_month.join(sizes, "cohort_month", "inner").select(
+        "cohort_month", "order_month",
+        F.months_between("order_month", "cohort_month").cast("int").alias("months_since_signup"),
+        "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"),
+    )

@@ -221,6 +221,10 @@ class Models:
     def product_margin_by_month(self) -> DataFrame:
         return P.product_margin_by_month(self.fct_order_items(), self.dim_products())
 
+    @_once
+    def customer_cohort_retention(self) -> DataFrame:
+        return P.customer_cohort_retention(self.dim_customers(), self.fct_orders())
+
     @_once
     def zone_delivery_performance(self) -> DataFrame:
         return P.zone_delivery_performance(self.fct_deliveries(), self.dim_delivery_zones())
@@ -464,6 +468,7 @@ supplier_performance = _model("supplier_performance")
 zone_delivery_performance = _model("zone_delivery_performance")
 inventory_days_of_cover = _model("inventory_days_of_cover")
 product_margin_by_month = _model("product_margin_by_month")
+customer_cohort_retention = _model("customer_cohort_retention")
 customer_segments = _model("customer_segments")
 customer_channels = _model("customer_channels")
 ai_daily_metrics = _model("ai_daily_metrics")

@@ -89,4 +89,5 @@ QUERIES: dict[str, Job] = {
     "zone_delivery_performance": models.zone_delivery_performance,
     "inventory_days_of_cover": models.inventory_days_of_cover,
     "product_margin_by_month": models.product_margin_by_month,
+    "customer_cohort_retention": models.customer_cohort_retention,
 }

@@ -117,7 +117,11 @@ def ingest_sheet_grid(grid: DataFrame, header_row_index: int, columns: Sequence[
         (F.col("row_idx") > header_row_index)
         & F.coalesce(F.exists("cells", lambda c: ~F.coalesce(is_blank(c), F.lit(True))), F.lit(False))
     )
-    j = data.join(headers, groups, "inner") if groups else data.crossJoin(headers)
+    if groups:
+        j = data.join(headers, groups, "inner")
+    else:
+        # A single grid has one header line: its names are a scalar subquery.
+        j = data.withColumn("names", headers.select("names").scalar()).filter(F.col("names").isNotNull())
     out = [F.col(c) for c in groups] + [F.col("row_idx").cast("bigint").alias("row_idx")]
     for name in columns:
         idx = F.array_position(F.col("names"), F.lit(name)).cast("int")

@@ -143,3 +143,14 @@ def test_shared_zone_names_never_multiply_roster_rows(spark):
     zones = O.stg_ops_zone_master(ingest_sheet_tab(sheet, z))
     roster = O.stg_ops_driver_roster(ingest_sheet_tab(sheet, r), zones).collect()
     assert sorted((x["row_idx"], x["zone_unknown_flag"]) for x in roster) == [(1, False), (2, True)]
+
+
+def test_single_grid_without_exports(spark):
+    grid = spark.createDataFrame([(0, ["Plate", "Cost (KES)"]), (1, ["KDA1"]), (2, [" ", ""]), (3, ["KDA2", "5", "x"])],
+                                 "row_idx bigint, cells array<string>")
+    from sokoni.sources.sheets import ingest_sheet_grid
+
+    out = ingest_sheet_grid(grid, 0).orderBy("row_idx").collect()
+    assert [r.asDict() for r in out] == [{"row_idx": 1, "plate": "KDA1", "cost__kes": ""},
+                                         {"row_idx": 3, "plate": "KDA2", "cost__kes": "5"}]
+    assert ingest_sheet_grid(grid.filter("row_idx > 0"), 0, ["plate"]).isEmpty()

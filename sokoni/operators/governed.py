@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sokoni.operators.metrics import METRICS_DAILY_COLUMNS
 from sokoni.operators.reports import DateLike, as_date
 
+# The only views the assistant may read, and the most rows one read returns.
 ALLOWED_VIEWS = ("ai_daily_metrics", "ai_customers_summary", "ai_products_summary")
 MAX_ROWS = 100
 

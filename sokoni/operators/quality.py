@@ -513,6 +513,7 @@ def failing_models(report: DataFrame) -> list[str]:
 
 # ------------------------------------------------------ source contracts
 
+# The event-time column whose latest value shows how fresh each export is.
 EVENT_COLUMNS: dict[str, str] = {
     "shop_orders": "order_timestamp", "payments": "paid_at", "deliveries": "dispatch_at",
     "supplier_orders": "ordered_at", "inventory_snapshots": "snapshot_date",

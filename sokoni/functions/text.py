@@ -66,7 +66,7 @@ def normalize_text(df: DataFrame, spec: dict[str, str]) -> DataFrame:
     ``upper``, ``title``, ``null_if_blank`` or just ``trim``."""
     styles = {"trim": lambda t: t, "lower": F.lower, "upper": F.upper, "title": title_case,
               "null_if_blank": lambda t: F.when(t != "", t)}
-    unknown = set(spec.values()) - set(styles)
+    unknown = set(spec.values()) - set(TEXT_STYLES)
     if unknown:
         raise ValueError(f"unknown text styles: {sorted(unknown)}")
     return df.select(*[styles[spec[c]](trim_ws(c)).alias(c) if c in spec else F.col(c) for c in df.columns])

@@ -519,16 +519,6 @@ EVENT_COLUMNS: dict[str, str] = {
     "supplier_orders": "ordered_at", "inventory_snapshots": "snapshot_date",
 }
 
-SOURCE_REPORT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("missing_columns", T.ArrayType(T.StringType())),
-    T.StructField("wrong_type_columns", T.ArrayType(T.StringType())),
-    T.StructField("null_key_rows", T.LongType()),
-    T.StructField("latest_at", T.TimestampType()),
-    T.StructField("fresh", T.BooleanType()),
-    T.StructField("status", T.StringType()),
-])
-
 
 def source_contract_row(name: str, df: DataFrame, declared: T.StructType, as_of: Column,
                         max_age_hours: float) -> DataFrame:

@@ -102,3 +102,15 @@ def test_sunday_week(spark):
 def test_latest_non_null(spark, rows, expected):
     df = spark.createDataFrame(rows, "d date, v string")
     assert df.agg(latest_non_null("v", "d")).first()[0] == expected
+
+
+def test_calendar_spine(spark):
+    from sokoni.operators.marts import dim_dates
+
+    days = dim_dates(spark)
+    assert days.count() == 1095
+    rows = {r["date_day"]: r for r in days.filter(F.col("date_day").isin(D(2025, 1, 1), D(2025, 1, 5))).collect()}
+    first, sunday = rows[D(2025, 1, 1)], rows[D(2025, 1, 5)]
+    assert (first["week"], first["day_of_week"], first["is_weekend"], first["month_name"]) == (
+        0, "Wednesday", False, "January")
+    assert (sunday["week"], sunday["day_of_week"], sunday["is_weekend"], sunday["quarter"]) == (1, "Sunday", True, 1)

@@ -2,11 +2,14 @@
 
 Jobs that write tables need a folder every executor can reach.  It comes
 from the session's ``spark.checkpoint.dir``, which a cluster points at
-shared storage; nothing here falls back to a machine-local folder.
+shared storage.  Only a local session, whose tasks all run on one machine,
+gets a temporary folder if none is set.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and re.match(r"local($|\[)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sokoni-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

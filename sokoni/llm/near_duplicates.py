@@ -143,7 +143,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     members = groups.join(sized, "component").withColumnRenamed("node", "key").join(
         distinct.drop("bands"), "key").withColumn("block", F.pmod(F.hash("key"), "blocks"))
     members = staged(members.select("component", "key", "doc_id", "copies", "block", "blocks"), "near_duplicates")
-    compared = (texts.join(members.withColumnRenamed("doc_id", "first_id"),
+    # The hint spares small inputs no shuffle, so that cost follows the input and no growing side is broadcast.
+    compared = (texts.join(members.withColumnRenamed("doc_id", "first_id").hint("merge"),
                            (texts["key"] == members["key"]) & F.col("doc_id").eqNullSafe(F.col("first_id")))
                 .select("component", members["key"], "copies", "block", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
                 .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other"))

@@ -51,7 +51,7 @@ def remove_repeated_chunks(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     removed = chunks.drop("chunk").join(copies, "hash").where("key != first_key OR place != first_place")
     removed = staged(removed.groupBy("key").agg(F.collect_set("place").alias("places")), "line_dedup").withColumnsRenamed(
         {"key": "_removed_key", "places": "_places"})
-    found = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(removed, F.col("_key") == F.col("_removed_key"), "left")
+    found = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(removed.hint("merge"), F.col("_key") == F.col("_removed_key"), "left")
     found = found.withColumn("_chunks", F.when(F.col("_places").isNotNull(), line_chunks(F.col("text"))))
     kept = F.filter("_chunks", lambda c, i: ~F.array_contains("_places", i))
     gone = F.filter("_chunks", lambda c, i: F.array_contains("_places", i))

@@ -62,24 +62,20 @@ def likeness(own: Column, other: Column) -> Column:
             .otherwise((shared / F.size(own) + shared / F.size(other)) / 2))
 
 
-def compare_versions(versions: DataFrame, docs: DataFrame) -> DataFrame:
+def compare_versions(versions: DataFrame) -> DataFrame:
     """Fingerprint each text and its edited version, and measure likenesses.
 
-    ``versions`` has doc_id, text, edited_text and next_id, the id of a document in
-    ``docs`` (doc_id, text) to compare with.  near_next is NULL where ``docs`` lacks it.
+    ``versions`` has doc_id, text, edited_text and next_phrases, another document's phrases to compare with.
     """
-    own = versions.select("doc_id", "next_id", text_length("text").alias("n_chars"),
-                      F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
-                      fingerprint(F.col("text")).alias("tree"), fingerprint(F.col("edited_text")).alias("edited_tree"))
-    own = own.select("doc_id", "next_id", "n_chars", "edited_sha256", F.col("tree.root").alias("fingerprint"),
-                     F.col("edited_tree.root").alias("edited_fingerprint"), phrases(F.col("tree")).alias("phrases"),
-                     phrases(F.col("edited_tree")).alias("edited_phrases"))
-    own = own.select("doc_id", "next_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                     likeness(F.col("phrases"), F.col("edited_phrases")).alias("near_edited"), "phrases")
-    following = docs.select(F.col("doc_id").alias("next_id"), phrases(fingerprint(F.col("text"))).alias("next_phrases"))
-    return own.join(following, "next_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited",
-        likeness(F.col("phrases"), F.col("next_phrases")).alias("near_next"))
+    trees = versions.select("doc_id", "next_phrases", text_length("text").alias("n_chars"),
+                            F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
+                            fingerprint(F.col("text")).alias("tree"), fingerprint(F.col("edited_text")).alias("edited_tree"))
+    found = trees.select("doc_id", "n_chars", "edited_sha256", F.col("tree.root").alias("fingerprint"),
+                         F.col("edited_tree.root").alias("edited_fingerprint"), phrases(F.col("tree")).alias("phrases"),
+                         phrases(F.col("edited_tree")).alias("edited_phrases"), "next_phrases")
+    return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                        likeness(F.col("phrases"), F.col("edited_phrases")).alias("near_edited"),
+                        likeness(F.col("phrases"), F.col("next_phrases")).alias("near_next"))
 
 
 def text_length(column: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from sokoni.operators.quality import ChecksFailed, raise_on_failure
 from sokoni.plans import jobs
 from sokoni.plans.models import Models
-from sokoni.session import configure
+from sokoni.session import configure, new_run_dir
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -28,20 +28,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("raw_root")
     parser.add_argument("warehouse", nargs="?")
     parser.add_argument("--as-of", default=None)
-    parser.add_argument("--max-age-hours", type=float, default=24.0)
+    parser.add_argument("--max-age-hours", type=float, help="needed for source_contract_check")
     args = parser.parse_args(argv)
+    if args.job == "source_contract_check" and args.max_age_hours is None:
+        parser.error("source_contract_check needs --max-age-hours")
     spark = configure(SparkSession.builder.appName(f"sokoni-{args.job}").getOrCreate())
     m = Models(spark, args.raw_root)
     try:
         if args.job == "daily_build":
-            jobs.daily_build(spark, args.raw_root, args.warehouse, args.as_of)
-            report = jobs.read_table(spark, f"{args.warehouse}/model_test_results") if args.warehouse else None
-            if report is not None:
-                raise_on_failure(report, "model tests")
+            warehouse = args.warehouse or new_run_dir(spark, "daily_build")
+            jobs.daily_build(spark, args.raw_root, warehouse, args.as_of)
+            raise_on_failure(jobs.read_table(spark, f"{warehouse}/model_test_results"), "model tests")
         elif args.job == "raw_quality_scan":
             raise_on_failure(m.raw_quality_scan(), "raw checks")
         elif args.job == "source_contract_check":
-            raise_on_failure(m.source_contract_check(args.as_of, args.max_age_hours), "source contracts")
+            raise_on_failure(m.source_contract_check(args.as_of, max_age_hours=args.max_age_hours), "source contracts")
         else:
             table = f"{args.warehouse}/metrics_daily" if args.warehouse else None
             raise_on_failure(jobs.publish_metrics_if_valid(spark, args.raw_root, table), "metric release checks")

@@ -87,8 +87,14 @@ def inventory_days_of_cover(fct_inventory: DataFrame, order_items: DataFrame, or
     latest = fct_inventory.groupBy(*keys).agg(
         F.max(F.struct("snapshot_date", "qty_available", "qty_on_hand")).alias("s")).select(
         *keys, "s.snapshot_date", "s.qty_available")
-    delivered = orders.filter(F.col("order_status") == "delivered").select("order_id", "warehouse_id", "order_date")
-    daily = order_items.join(delivered, "order_id", "inner").groupBy(
+    # Only orders near a latest snapshot matter; exports repeat orders and lines, and each counts once.
+    last, first = latest.agg(F.max("snapshot_date")).scalar(), latest.agg(F.min("snapshot_date")).scalar()
+    delivered = orders.filter((F.col("order_status") == "delivered") & (F.col("order_date") <= last) & (
+        F.col("order_date") > F.date_sub(first, window_days))).groupBy("order_id").agg(
+        F.min("warehouse_id").alias("warehouse_id"), F.min("order_date").alias("order_date"))
+    lines = order_items.join(delivered, "order_id", "inner").groupBy("order_item_id", "order_id").agg(
+        *[F.min(c).alias(c) for c in ("product_id", "warehouse_id", "order_date", "quantity")])
+    daily = lines.groupBy(
         "product_id", "warehouse_id", "order_date").agg(F.sum("quantity").alias("units"))
     in_window = (F.col("order_date") <= F.col("snapshot_date")) & (
         F.col("order_date") > F.date_sub(F.col("snapshot_date"), window_days))
@@ -115,7 +121,9 @@ def product_margin_by_month(fct_order_items: DataFrame, dim_products: DataFrame)
     Lines are reduced to one row per product and month before the product
     list is joined, so a staple product on many lines is collapsed map-side.
     """
-    delivered = fct_order_items.filter(F.col("order_status") == "delivered")
+    # Exports repeat orders and lines; each line counts once.
+    delivered = fct_order_items.filter(F.col("order_status") == "delivered").groupBy("order_item_id").agg(
+        *[F.min(c).alias(c) for c in ("product_id", "order_date", "quantity", "line_total", "line_cost", "line_margin")])
     by_product = delivered.groupBy("product_id", F.trunc("order_date", "month").alias("month")).agg(
         F.sum("quantity").alias("units"),
         F.sum("line_total").alias("revenue"),

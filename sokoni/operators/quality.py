@@ -10,7 +10,7 @@ in one join task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -344,7 +344,7 @@ class ChecksFailed(RuntimeError):
 
 def raise_on_failure(report: DataFrame, what: str = "checks") -> DataFrame:
     """Raise ``ChecksFailed`` when any report row failed; else return it."""
-    bad = failed_checks(report).limit(20).collect()
+    bad = failed_checks(report).collect()  # a report has one row per declared check
     if bad:
         raise ChecksFailed(f"{what} failed: " + "; ".join(str(r.asDict()) for r in bad))
     return report
@@ -371,6 +371,17 @@ class ModelTest:
         return f"{self.kind}_{self.model}_{self.column}{tail}"
 
 
+# The business rules and the models that each one reads.
+RULES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    "check_order_totals": (check_order_totals, ("fct_orders", "fct_order_items")),
+    "check_delivery_timing": (check_delivery_timing, ("fct_deliveries", "fct_orders")),
+    "check_payment_limit": (check_payment_limit, ("stg_payments", "stg_orders")),
+    "check_inventory_non_negative": (check_inventory_non_negative, ("fct_inventory_snapshots",)),
+    "check_supplier_receipts": (check_supplier_receipts, ("fct_supplier_orders",)),
+    "check_metric_bounds": (check_metric_bounds, ("metrics_daily",)),
+}
+
+
 def _tests() -> tuple[ModelTest, ...]:
     u, n = "unique", "not_null"
     out: list[ModelTest] = []
@@ -414,46 +425,20 @@ def _tests() -> tuple[ModelTest, ...]:
     rel("fct_supplier_orders", "supplier_id", "dim_suppliers", "supplier_id")
     out.append(ModelTest(n, "ai_customers_summary", "segment"))
     out.append(ModelTest(n, "ai_products_summary", "category"))
-    for rule in ("assert_order_totals_match_items", "assert_delivery_timing_order",
-                 "assert_payment_does_not_exceed_order", "assert_inventory_non_negative",
-                 "assert_supplier_received_not_over_ordered", "assert_metrics_daily_within_bounds"):
+    for rule in RULES:
         out.append(ModelTest("rule", rule))
     return tuple(out)
 
 
 MODEL_TESTS: tuple[ModelTest, ...] = _tests()
 
-# Models each business rule reads.
-RULE_INPUTS: dict[str, tuple[str, ...]] = {
-    "assert_order_totals_match_items": ("fct_orders", "fct_order_items"),
-    "assert_delivery_timing_order": ("fct_deliveries", "fct_orders"),
-    "assert_payment_does_not_exceed_order": ("stg_payments", "stg_orders"),
-    "assert_inventory_non_negative": ("fct_inventory_snapshots",),
-    "assert_supplier_received_not_over_ordered": ("fct_supplier_orders",),
-    "assert_metrics_daily_within_bounds": ("metrics_daily",),
-}
-
-
 def rule_violations(rule: str, models: Mapping[str, DataFrame]) -> DataFrame:
-    if rule == "assert_order_totals_match_items":
-        return check_order_totals(models["fct_orders"], models["fct_order_items"])
-    if rule == "assert_delivery_timing_order":
-        return check_delivery_timing(models["fct_deliveries"], models["fct_orders"])
-    if rule == "assert_payment_does_not_exceed_order":
-        return check_payment_limit(models["stg_payments"], models["stg_orders"])
-    if rule == "assert_inventory_non_negative":
-        return check_inventory_non_negative(models["fct_inventory_snapshots"])
-    if rule == "assert_supplier_received_not_over_ordered":
-        return check_supplier_receipts(models["fct_supplier_orders"])
-    if rule == "assert_metrics_daily_within_bounds":
-        return check_metric_bounds(models["metrics_daily"])
-    raise KeyError(rule)
+    check, inputs = RULES[rule]
+    return check(*[models[name] for name in inputs])
 
 
 def _violations(test: ModelTest, models: Mapping[str, DataFrame]) -> DataFrame:
     """One-row DataFrame with the violation count of one test."""
-    if test.kind == "not_null":
-        return models[test.model].agg(F.count_if(F.col(test.column).isNull()).alias("violations"))
     if test.kind == "unique":
         found = check_unique(models[test.model], test.column)
     elif test.kind == "relationships":
@@ -471,7 +456,7 @@ def _violations(test: ModelTest, models: Mapping[str, DataFrame]) -> DataFrame:
 def tests_of(models: Mapping[str, DataFrame], tests: Sequence[ModelTest] = MODEL_TESTS) -> list[ModelTest]:
     """The declared tests whose models (and parents) are available."""
     def has(t: ModelTest) -> bool:
-        need = RULE_INPUTS.get(t.model, ()) if t.kind == "rule" else (t.model,) + ((t.parent,) if t.parent else ())
+        need = RULES[t.model][1] if t.kind == "rule" else (t.model,) + ((t.parent,) if t.parent else ())
         return all(m in models for m in need)
     return [t for t in tests if has(t)]
 
@@ -491,24 +476,33 @@ def model_test_suite(spark: SparkSession, models: Mapping[str, DataFrame],
     """Run the declared tests over built models: one row per test with its
     violation count and status.
 
-    Each test is a small aggregate job over its model; up to
-    ``parallelism`` of them are submitted at once so the cluster runs them
-    side by side.  Only the counts, one number per test, come back.
+    One aggregate per model counts the NULLs of all its tested columns; each
+    other test is a small aggregate job of its own.  Up to ``parallelism``
+    jobs are submitted at once so the cluster runs them side by side.
+    Only the counts, one number per test, come back.
     """
     tests = tests_of(models) if tests is None else list(tests)
+    filled: dict[str, list[ModelTest]] = {}
+    for t in tests:
+        if t.kind == "not_null":
+            filled.setdefault(t.model, []).append(t)
 
-    def run(t: ModelTest) -> tuple:
-        n = int(_violations(t, models).first()["violations"] or 0)
-        return (t.name, t.kind, t.model, t.column, n, FAIL if n > 0 else PASS)
+    def run(job: list[ModelTest]) -> list[tuple[ModelTest, int]]:
+        if job[0].kind == "not_null":
+            return list(zip(job, models[job[0].model].agg(*[F.count_if(F.col(t.column).isNull()) for t in job]).first()))
+        return [(job[0], int(_violations(job[0], models).first()["violations"] or 0))]
 
+    jobs = [*filled.values(), *([t] for t in tests if t.kind != "not_null")]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(run, tests))
+        counts = {t: n for found in pool.map(run, jobs) for t, n in found}
+    rows = [(t.name, t.kind, t.model, t.column, counts[t], FAIL if counts[t] > 0 else PASS) for t in tests]
     return spark.createDataFrame(rows, SUITE_SCHEMA)
 
 
 def failing_models(report: DataFrame) -> list[str]:
-    """Models with at least one failed test (a small, bounded list)."""
-    return sorted({r["model"] for r in report.filter(F.col("status") == FAIL).select("model").distinct().collect()})
+    """Models with at least one failed test (a small, bounded list); a failed business rule counts against all models it reads."""
+    failed = [r["model"] for r in report.filter(F.col("status") == FAIL).select("model").distinct().collect()]
+    return sorted({m for name in failed for m in (RULES[name][1] if name in RULES else (name,))})
 
 
 # ------------------------------------------------------ source contracts

@@ -245,13 +245,6 @@ def months_between(start: dt.date, end: dt.date) -> list[str]:
     return out
 
 
-def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    snap = latest_snapshot(spark, path)
-    if snap is None:
-        return spark.createDataFrame([], like.schema)
-    return read_table(spark, path)
-
-
 def _dates(start: dt.date | str, end: dt.date | str) -> tuple[dt.date, dt.date]:
     start_d, end_d = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     if start_d > end_d:
@@ -274,12 +267,10 @@ def backfill_range(fresh: DataFrame, path: str, date_col: str, start: dt.date |
     layout = month_layout(date_col)
     keys = months_between(start_d, end_d)
     in_range = F.col(date_col).cast("date").between(F.lit(start_d), F.lit(end_d))
-    if latest_snapshot(spark, path) is None:
-        touched = spark.createDataFrame([], fresh.schema)
-    else:
-        touched = read_partitions(spark, path, keys)
+    base = latest_snapshot(spark, path)
+    touched = read_partitions(spark, path, keys, base) if base else spark.createDataFrame([], fresh.schema)
     keep = touched.filter(~in_range)
-    return replace_partitions(keep.unionByName(fresh.filter(in_range).select(*touched.columns)), path, layout, keys)
+    return replace_partitions(keep.unionByName(fresh.filter(in_range).select(*touched.columns)), path, layout, keys, base)
 
 
 def backfill_fct_orders(spark: SparkSession, root: str, table: str, start: dt.date | str,
@@ -288,12 +279,19 @@ def backfill_fct_orders(spark: SparkSession, root: str, table: str, start: dt.da
     and replace exactly that range in the stored table (the date filter
     reaches the order scan).  Returns the whole stored table."""
     start_d, end_d = _dates(start, end)
-    fresh = M.fct_orders(Models(spark, root).int_order_totals(), start_d, end_d)
+    m = Models(spark, root)
+    orders = m.stg_orders().filter(F.col("order_date").between(F.lit(start_d), F.lit(end_d)))
+    fresh = M.fct_orders(I.int_order_totals(orders, lines_of(m.stg_order_items(), orders)), start_d, end_d)
     return backfill_range(fresh, table, "order_date", start_d, end_d)
 
 
 # ---------------------------------------------------------------- upsert
 
+def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of the given orders, so that totals are not made for all others."""
+    return items.join(orders.select("order_id"), "order_id", "left_semi")
+
+
 def order_rows_by_id(orders: DataFrame) -> DataFrame:
     """One order row per order_id (the greatest row when they differ), as an
     aggregate so a heavily repeated id is reduced map-side."""
@@ -313,18 +311,19 @@ def upsert_fct_orders(spark: SparkSession, root: str, table: str, batch: DataFra
     m = Models(spark, root)
     raw_batch = m.raw.shop_orders if batch is None else batch
     orders = order_rows_by_id(S.stg_orders(raw_batch))
-    fresh = M.fct_orders(I.int_order_totals(orders, m.stg_order_items()))
+    fresh = M.fct_orders(I.int_order_totals(orders, lines_of(m.stg_order_items(), orders)))
     layout = TABLE_LAYOUTS["fct_orders"]
-    stored = _stored_or_empty(spark, table, fresh)
+    base = latest_snapshot(spark, table)
+    stored = read_table(spark, table) if base else spark.createDataFrame([], fresh.schema)
     ids = orders.select("order_id")
     replaced = stored.join(ids, "order_id", "left_semi")
     touched = (fresh.select(layout.expr.alias("k")).union(replaced.select(layout.expr.alias("k")))
                .distinct())
     # The touched months: a handful of partition keys, bounded by the calendar.
     keys = [r["k"] for r in touched.collect()]
-    in_months = read_partitions(spark, table, keys) if latest_snapshot(spark, table) is not None else stored
+    in_months = read_partitions(spark, table, keys, base) if base else stored
     kept = in_months.join(ids, "order_id", "left_anti")
-    return replace_partitions(kept.unionByName(fresh.select(*stored.columns)), table, layout, keys)
+    return replace_partitions(kept.unionByName(fresh.select(*stored.columns)), table, layout, keys, base)
 
 
 # ------------------------------------------------------- inventory append
@@ -342,7 +341,7 @@ def append_inventory_movements(spark: SparkSession, table: str, snapshots: DataF
         return append_table(I.int_inventory_movements(staged_snaps), table)
     stored = read_table(spark, table)
     latest = stored.agg(F.max("snapshot_date")).scalar()
-    new = staged_snaps.filter(F.col("snapshot_date") > latest)
+    new = staged_snaps.filter((F.col("snapshot_date") > latest) | latest.isNull())
     keys = ["product_id", "warehouse_id"]
     seed = stored.join(new.select(*keys).distinct(), keys, "left_semi").groupBy(*keys).agg(
         F.max(F.struct("snapshot_date", "qty_on_hand", "qty_reserved", "qty_available")).alias("s"))

@@ -264,9 +264,20 @@ class Models:
         """The latest job creation time in the job log, as a scalar subquery."""
         return self.raw.warehouse_jobs.agg(F.max("creation_time")).scalar()
 
+    def metrics_since(self, as_of: R.DateLike, days: int) -> DataFrame:
+        """Daily metrics from ``days`` days before ``as_of`` onward, built from
+        the orders, deliveries and snapshots of those days only."""
+        start = F.date_sub(R.as_date(as_of), days)
+        orders = self.stg_orders().filter(F.col("order_date") >= start)
+        lines = self.stg_order_items().join(orders.select("order_id"), "order_id", "left_semi")
+        deliveries = self.stg_deliveries().filter(F.col("delivered_at") >= start.cast("timestamp"))
+        return MT.metrics_daily(
+            M.fct_orders(I.int_order_totals(orders, lines)), M.fct_deliveries(I.int_delivery_times(deliveries)),
+            self.fct_inventory_snapshots().filter(F.col("snapshot_date") >= start))
+
     # reports and KPIs
     def daily_metrics_window(self, as_of: R.DateLike = None, days: int = 90) -> DataFrame:
-        return R.daily_metrics_window(self.metrics_daily(), as_of, days)
+        return R.daily_metrics_window(self.metrics_since(as_of, days), as_of, days)
 
     @_once
     def customer_segments(self) -> DataFrame:
@@ -311,7 +322,7 @@ class Models:
         return views
 
     def period_on_time_rate(self, as_of: R.DateLike = None, days: int = 7) -> DataFrame:
-        return G.period_on_time_rate(self.ai_daily_metrics(), as_of, days)
+        return G.period_on_time_rate(G.ai_daily_metrics(self.metrics_since(as_of, days)), as_of, days)
 
     def top_categories_by_margin(self, k: int | None = None) -> DataFrame:
         return G.top_categories_by_margin(self.ai_products_summary(), k)
@@ -322,7 +333,7 @@ class Models:
 
     @_once
     def masked_customers(self) -> DataFrame:
-        key = self.spark.conf.get("sokoni.mask.key", None) or uuid.uuid4().hex
+        key = self.spark.conf.get("sokoni.mask.secret", None) or uuid.uuid4().hex
         d = self.dim_customers()
         masked = {c: mask_value(c, key).alias(c) for c in ("first_name", "last_name", "email", "phone")}
         return d.select(*[masked.get(c, F.col(c)) for c in d.columns])
@@ -407,7 +418,7 @@ class Models:
         return Q.model_test_suite(self.spark, self.all_model_frames())
 
     def source_contract_check(self, as_of: dt.datetime | str | Column | None = None,
-                              max_age_hours: float = 48.0) -> DataFrame:
+                              *, max_age_hours: float) -> DataFrame:
         as_of_ts = MT.as_timestamp(as_of)
         rows = [Q.source_contract_row(name, self.raw.table(name), RAW_SCHEMAS[name], as_of_ts, max_age_hours)
                 for name in RAW_EXPORTS]
@@ -565,4 +576,4 @@ def source_contract_check(spark: SparkSession, root: str) -> DataFrame:
     """Source contracts, with freshness judged 48 hours back from the
     latest order."""
     m = Models(spark, root)
-    return m.source_contract_check(m.latest_order_time(), 48.0)
+    return m.source_contract_check(m.latest_order_time(), max_age_hours=48.0)

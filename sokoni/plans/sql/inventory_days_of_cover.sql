@@ -6,9 +6,12 @@ latest AS (
                                  ORDER BY snapshot_date DESC, qty_available DESC NULLS LAST, qty_on_hand DESC NULLS LAST) AS rn
     FROM inv) WHERE rn = 1),
 daily AS (
-  SELECT i.product_id, o.warehouse_id, o.order_date, sum(i.quantity) AS units
-  FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
-  WHERE o.order_status = 'delivered' GROUP BY ALL),
+  SELECT product_id, warehouse_id, order_date, sum(quantity) AS units FROM (
+    SELECT i.order_item_id, min(i.product_id) AS product_id, min(o.warehouse_id) AS warehouse_id,
+           min(o.order_date) AS order_date, min(i.quantity) AS quantity
+    FROM order_items i JOIN (SELECT order_id, min(warehouse_id) AS warehouse_id, min(order_date) AS order_date
+                             FROM shop_orders WHERE order_status = 'delivered' GROUP BY 1) o ON i.order_id = o.order_id
+    GROUP BY i.order_item_id, i.order_id) GROUP BY ALL),
 sold AS (
   SELECT l.product_id, l.warehouse_id, l.snapshot_date, l.qty_available,
          coalesce(sum(d.units) FILTER (WHERE d.order_date <= l.snapshot_date AND d.order_date > l.snapshot_date - 28), 0)::BIGINT AS units_sold

@@ -14,11 +14,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the pipeline relies on: UTC dates and adaptive execution, which
+# Settings the pipeline relies on: UTC dates, errors for values that do not
+# fit their type, and adaptive execution, which
 # coalesces small shuffles, splits skewed join partitions and picks
 # broadcast joins from measured sizes at run time.
 PIPELINE_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

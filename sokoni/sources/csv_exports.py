@@ -21,13 +21,18 @@ from sokoni.sources.tables import read_table, replace_table
 # File and report name of each export; the order system calls its orders "orders".
 EXPORT_FILE_NAMES: dict[str, str] = {name: ("orders" if name == "shop_orders" else name) for name in RAW_EXPORTS}
 
-# Reading: strict, and values keep their blanks exactly (" Nairobi", "kenya ").
+# Reading: strict, the header must name the declared columns in order, and
+# values keep their blanks exactly (" Nairobi", "kenya ").  An empty field is
+# NULL and "" an empty string, which needs a NULL mark that no export holds.
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "mode": "FAILFAST",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-    "nullValue": "",
+    "escape": "\"",
+    "enforceSchema": "false",
+    "nullValue": "\u0001",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -38,6 +43,7 @@ CSV_WRITE_OPTIONS: dict[str, str] = {
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "escape": "\"",
     "nullValue": "",
     "emptyValue": "\"\"",
     "ignoreLeadingWhiteSpace": "false",
@@ -51,10 +57,12 @@ LOAD_REPORT_SCHEMA = T.StructType([
 ])
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   multi_line: bool = False) -> DataFrame:
     """Read a headered CSV export: with ``schema`` strictly typed, without it
-    with inferred types."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    with inferred types.  ``multi_line`` allows line breaks inside quotes, at
+    the price of one task per file."""
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -73,7 +81,7 @@ def csv_path(src: str, name: str) -> str:
 
 
 def load_raw_tables(spark: SparkSession, src: str, dest: str,
-                    tables: Sequence[str] = RAW_EXPORTS) -> DataFrame:
+                    tables: Sequence[str] = RAW_EXPORTS, multi_line: bool = False) -> DataFrame:
     """Load each export from ``src`` into ``dest/<table>``, in order.
 
     A missing file is skipped; the first table that fails to parse stops
@@ -85,7 +93,7 @@ def load_raw_tables(spark: SparkSession, src: str, dest: str,
     for name in tables:
         label = EXPORT_FILE_NAMES.get(name, name)
         try:
-            df = read_csv_table(spark, csv_path(src, name), RAW_SCHEMAS[name])
+            df = read_csv_table(spark, csv_path(src, name), RAW_SCHEMAS[name], multi_line)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 report.append((label, "skipped", None))

@@ -3,17 +3,16 @@ partition replacement.
 
 A table is a folder::
 
-    <table>/data/<version>/...     immutable data, one folder per write
-    <table>/_commits/part-*.json   one small record per commit
+    <table>/data/<version>/...        immutable data, one folder per write
+    <table>/_commits/<number>.json    one small record per commit
 
 A commit record lists the data folders that make up the table at that
-version.  Readers use the newest record (records are ordered by a commit
-id taken when the record is written).  A write lays down its data
-first and appends its record last, so readers never see a half-written
-table: a run stopped at any point leaves the previous version in force,
-and a finished run replaces the table whole in one step.  Stored data is
-never rewritten in place; appends add a folder, and replacing a partition
-swaps the folders of that partition only.
+version, its columns and its layout.  Readers list the records' names and open
+the newest one.  A write lays down its data first and its record last, so
+readers never see a half-written table: a run stopped at any point leaves
+the previous version in force, and a finished run replaces the table whole in
+one step.  Stored data is never rewritten in place; appends add a folder, and
+replacing a partition swaps the folders of that partition only.
 
 Tables may be laid out by a partition key (for example the order month),
 written with ``partitionBy``.  Each partition folder is then listed in the
@@ -21,8 +20,11 @@ commit with its key, so replacing a date range rewrites only the months it
 touches.  Partition folders are read directly, so the layout column is not
 part of the table's columns; it must be derivable from them.
 
-Concurrent writers to one table are not coordinated: the newest commit
-wins.  Uncommitted folders left by stopped runs are invisible to readers.
+A writer takes the number after the version that it started from.  If another
+writer has taken it meanwhile, the commit fails with ``ConcurrentWrite`` and
+the table stays as the other one left it.  This needs a store that refuses to
+create an existing file.  Uncommitted folders left by stopped runs are
+invisible to readers.
 """
 
 from __future__ import annotations
@@ -30,20 +32,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("commit", T.StringType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("parts", T.StringType()),
-    T.StructField("schema", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
 # Partition key stored for rows whose layout value is NULL.
 NO_KEY = "none"
 
@@ -66,11 +62,16 @@ def month_layout(date_col: str) -> Layout:
     return Layout(date_col)
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer committed to the table first; run the job again."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    version: str
+    number: int
     parts: tuple[tuple[str, str | None], ...]
     schema: T.StructType
+    layout: Layout | None = None
 
 
 def _new_version() -> str:
@@ -78,23 +79,33 @@ def _new_version() -> str:
     return f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
 
 
-def _commits(path: str) -> str:
-    return f"{path.rstrip('/')}/_commits"
+def _store(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its form."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, none if it does not exist."""
+    store, at = _store(spark, folder)
+    return sorted(f.getPath().getName() for f in store.listStatus(at)) if store.exists(at) else []
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> Snapshot | None:
     """The newest committed version of the table, or None if there is none."""
-    try:
-        log = spark.read.schema(_COMMIT_SCHEMA).json(_commits(path))
-        row = log.orderBy(F.col("commit").desc()).select("version", "parts", "schema").first()
-    except Exception as err:  # a table that was never committed has no log folder
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    if row is None:
-        return None
-    parts = tuple((p[0], p[1]) for p in json.loads(row["parts"]))
-    return Snapshot(row["version"], parts, T.StructType.fromJson(json.loads(row["schema"])))
+    log = f"{path.rstrip('/')}/_commits"
+    for name in reversed([n for n in _names(spark, log) if n.endswith(".json")]):
+        store, at = _store(spark, f"{log}/{name}")
+        stream = store.open(at)
+        try:
+            text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        if text.endswith("\n"):  # else its writer is still at it
+            record = json.loads(text)
+            return Snapshot(int(name[:-5]), tuple((p, k) for p, k in record["parts"]), T.StructType.fromJson(record["schema"]),
+                            Layout(record["layout"]) if record["layout"] else None)
+    return None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -109,53 +120,59 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return _read_snapshot(spark, snap)
 
 
-def read_partitions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current rows of the given partitions of a laid-out table; only
-    those partition folders are read."""
-    snap = latest_snapshot(spark, path)
+def read_partitions(spark: SparkSession, path: str, keys: list[str], base: Snapshot | None = None) -> DataFrame:
+    """The rows of the given partitions of a laid-out table, as of version
+    ``base`` or the newest; only those partition folders are read."""
+    snap = base or latest_snapshot(spark, path)
     if snap is None:
         raise FileNotFoundError(f"no committed table at {path}")
-    wanted = set(keys)
-    return _read_snapshot(spark, Snapshot(snap.version, tuple(p for p in snap.parts if p[1] in wanted), snap.schema))
+    return _read_snapshot(spark, snap, keys)
 
 
-def _read_snapshot(spark: SparkSession, snap: Snapshot) -> DataFrame:
-    if not snap.parts:
+def _read_snapshot(spark: SparkSession, snap: Snapshot, keys: Iterable[str] | None = None) -> DataFrame:
+    wanted = None if keys is None else set(keys)
+    parts = [p for p, k in snap.parts if wanted is None or k in wanted]
+    if not parts:
         return spark.createDataFrame([], snap.schema)
-    return spark.read.schema(snap.schema).parquet(*[p for p, _ in snap.parts])
+    return spark.read.schema(snap.schema).parquet(*parts)
 
 
-def _commit(spark: SparkSession, path: str, version: str, parts: list[tuple[str, str | None]],
-            schema: T.StructType) -> None:
-    record = [(_new_version(), version, json.dumps(parts), json.dumps(schema.jsonValue()),
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(_commits(path))
+def _commit(spark: SparkSession, path: str, base: Snapshot | None, parts: list[tuple[str, str | None]],
+            schema: T.StructType, layout: Layout | None) -> None:
+    """Record the version that follows ``base``."""
+    number = base.number + 1 if base else 1
+    record = json.dumps({"parts": parts, "schema": schema.jsonValue(), "layout": layout.date_col if layout else None,
+                         "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()})
+    store, at = _store(spark, f"{path.rstrip('/')}/_commits/{number:012d}.json")
+    try:
+        stream = store.create(at, False)
+    except Py4JJavaError as err:
+        if store.exists(at):
+            raise ConcurrentWrite(f"another writer committed version {number} of {path}") from err
+        raise
+    stream.write(bytearray(record.encode() + b"\n"))
+    stream.close()
 
 
-def _write_data(df: DataFrame, path: str, layout: Layout | None) -> tuple[str, list[tuple[str, str | None]]]:
-    """Write ``df`` into a new data folder; return its version and parts."""
-    version = _new_version()
-    folder = f"{path.rstrip('/')}/data/{version}"
+def _write_data(df: DataFrame, path: str, layout: Layout | None) -> list[tuple[str, str | None]]:
+    """Write ``df`` into a new data folder; return its parts."""
+    folder = f"{path.rstrip('/')}/data/{_new_version()}"
     if layout is None:
         df.write.mode("errorifexists").parquet(folder)
-        return version, [(folder, None)]
+        return [(folder, None)]
     # Rebalance on the partition key: each month's rows meet in few tasks,
     # and adaptive execution splits a large month into advisory-size pieces,
     # so the files per month follow its size, not the number of input tasks.
     laid = df.withColumn(layout.name, layout.expr).hint("rebalance", layout.name)
     laid.write.mode("errorifexists").partitionBy(layout.name).parquet(folder)
-    # The partition folders written, from the file listing (no data scan).
-    with_key = T.StructType(list(df.schema.fields) + [T.StructField(layout.name, T.StringType())])
-    files = df.sparkSession.read.schema(with_key).parquet(folder).inputFiles()
-    marker = f"/{layout.name}="
-    keys = sorted({f[f.index(marker) + len(marker):].split("/", 1)[0] for f in files if marker in f})
-    return version, [(f"{folder}/{layout.name}={k}", k) for k in keys]
+    marker = f"{layout.name}="
+    keys = [n.removeprefix(marker) for n in _names(df.sparkSession, folder) if n.startswith(marker)]
+    return [(f"{folder}/{marker}{k}", k) for k in keys]
 
 
 def stage_table(df: DataFrame, path: str, layout: Layout | None = None) -> "StagedWrite":
     """Write ``df`` as a candidate version without publishing it."""
-    version, parts = _write_data(df, path, layout)
-    return StagedWrite(df.sparkSession, path, version, parts, df.schema)
+    return StagedWrite(df.sparkSession, path, _write_data(df, path, layout), df.schema, layout)
 
 
 @dataclass
@@ -164,16 +181,16 @@ class StagedWrite:
 
     spark: SparkSession
     path: str
-    version: str
     parts: list[tuple[str, str | None]]
     schema: T.StructType
+    layout: Layout | None
 
     def read(self) -> DataFrame:
-        return _read_snapshot(self.spark, Snapshot(self.version, tuple(self.parts), self.schema))
+        return _read_snapshot(self.spark, Snapshot(0, tuple(self.parts), self.schema))
 
     def publish(self) -> None:
         """Make this version the table's current one, replacing it whole."""
-        _commit(self.spark, self.path, self.version, self.parts, self.schema)
+        _commit(self.spark, self.path, latest_snapshot(self.spark, self.path), self.parts, self.schema, self.layout)
 
 
 def replace_table(df: DataFrame, path: str, layout: Layout | None = None) -> DataFrame:
@@ -184,33 +201,35 @@ def replace_table(df: DataFrame, path: str, layout: Layout | None = None) -> Dat
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
-    """Add ``df``'s rows to the table without rewriting stored rows."""
+    """Add ``df``'s rows to the table, in its layout, without rewriting stored rows."""
     spark = df.sparkSession
     snap = latest_snapshot(spark, path)
-    version, parts = _write_data(df, path, None)
-    old = list(snap.parts) if snap is not None else []
-    schema = snap.schema if snap is not None else df.schema
-    _commit(spark, path, version, old + parts, schema)
+    parts = _write_data(df, path, snap.layout if snap else None)
+    _commit(spark, path, snap, [*(snap.parts if snap else ()), *parts], snap.schema if snap else df.schema,
+            snap.layout if snap else None)
     return read_table(spark, path)
 
 
-def replace_partitions(df: DataFrame, path: str, layout: Layout, keys: list[str]) -> DataFrame:
-    """Replace the partitions ``keys`` of a laid-out table with ``df``'s rows.
+def replace_partitions(df: DataFrame, path: str, layout: Layout, keys: list[str],
+                       base: Snapshot | None = None) -> DataFrame:
+    """Replace the partitions ``keys`` of a table laid out by ``layout`` with ``df``'s rows.
 
     ``df`` must only hold rows of those partitions.  Partitions outside
     ``keys`` keep their stored folders; a key in ``keys`` that gets no rows
-    ends up empty.
+    ends up empty.  ``base`` is the version that ``df`` was made from, by
+    default the newest.  A table with another layout is refused.
     """
     spark = df.sparkSession
-    snap = latest_snapshot(spark, path)
-    version, parts = _write_data(df, path, layout)
+    snap = base or latest_snapshot(spark, path)
+    if snap and snap.layout != layout:
+        raise ValueError(f"{path} is laid out by {snap.layout and snap.layout.date_col}, not by {layout.date_col}")
+    parts = _write_data(df, path, layout)
     wanted = set(keys)
     stray = [k for _, k in parts if k not in wanted]
     if stray:
-        raise ValueError(f"rows outside the replaced partitions: {stray[:5]}")
-    kept = [(p, k) for p, k in (snap.parts if snap is not None else ()) if k not in wanted]
-    schema = snap.schema if snap is not None else df.schema
-    _commit(spark, path, version, kept + parts, schema)
+        raise ValueError(f"rows outside the replaced partitions: {stray}")
+    kept = [(p, k) for p, k in (snap.parts if snap else ()) if k not in wanted]
+    _commit(spark, path, snap, kept + parts, snap.schema if snap else df.schema, layout)
     return read_table(spark, path)
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sokoni.operators.intermediate import int_inventory_movements
+from sokoni.operators.quality import RULES, SUITE_SCHEMA, failing_models
 from sokoni.operators.staging import stg_inventory_snapshots
 from sokoni.plans import jobs
 from sokoni.plans.models import Models
@@ -123,3 +124,36 @@ def test_load_raw_tables_skips_missing_and_stops_on_bad_file(spark, tmp_path):
     with pytest.raises(Exception):
         load_raw_tables(spark, str(src), dest, ["products"])
     assert RAW_SCHEMAS["suppliers"].fieldNames() == read_table(spark, dest + "/suppliers").columns
+
+
+def test_csv_keeps_empty_strings_quotes_and_checks_the_header(spark, tmp_path):
+    from sokoni.sources.csv_exports import read_csv_table, write_csv_table
+
+    schema = "id string, note string, n bigint"
+    rows = [("a", "", 1), ("b", None, None), ("c", 'say "hi", \\ twice', 2), ("d", " blank ", 3)]
+    path = str(tmp_path / "t.csv")
+    write_csv_table(spark.createDataFrame(rows, schema).coalesce(1), path)
+    wanted = spark.createDataFrame([], schema).schema
+    assert sorted(tuple(r) for r in read_csv_table(spark, path, wanted).collect()) == sorted(rows)
+    lines = spark.createDataFrame([("a", "line\nbreak", 1)], schema)
+    write_csv_table(lines, str(tmp_path / "lines.csv"))
+    assert read_csv_table(spark, str(tmp_path / "lines.csv"), wanted, multi_line=True).first()["note"] == "line\nbreak"
+    with pytest.raises(Exception):
+        read_csv_table(spark, path, spark.createDataFrame([], "note string, id string, n bigint").schema).collect()
+
+
+def test_append_after_an_empty_batch(spark, sf0001):
+    snaps = Models(spark, sf0001).raw.inventory_snapshots
+    table = fresh_dir() + "/movements"
+    for before in (dt.date(2000, 1, 1), dt.date(2026, 1, 10), dt.date(2026, 1, 10), dt.date(2100, 1, 1)):
+        out = jobs.append_inventory_movements(spark, table, snaps.filter(F.col("snapshot_date") <= before))
+    assert same(out, int_inventory_movements(stg_inventory_snapshots(snaps)))
+
+
+@pytest.mark.parametrize("rule", sorted(RULES))
+def test_a_failed_rule_withholds_what_it_read(spark, rule):
+    report = spark.createDataFrame([(rule, "rule", rule, None, 3, "fail")], SUITE_SCHEMA)
+    blocked = jobs.downstream_of(failing_models(report))
+    assert set(RULES[rule][1]) <= blocked
+    assert "dim_products" not in blocked
+    assert ("metrics_daily" in blocked) == (rule != "check_supplier_receipts")

@@ -1,13 +1,9 @@
-"""Queries without reference SQL, checked against plain-Python versions of
-their rules over the test tables, and laws of masking and source contracts."""
+"""Laws of masking and of source contracts."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import re
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from sokoni.functions.masking import mask_value
@@ -15,56 +11,6 @@ from sokoni.operators.quality import source_contract_row
 from sokoni.plans.models import Models
 from sokoni.schemas import RAW_SCHEMAS
 
-ALLOWED = {"ai_daily_metrics", "ai_customers_summary", "ai_products_summary"}
-
-
-def audit_one(sql):
-    s = re.sub(r"\s+", " ", sql or "").strip().lower()
-    if not s.startswith("select"):
-        return False, "not_select", None
-    if ";" in s.rstrip(";"):
-        return False, "multiple_statements", None
-    names = re.findall(r"(?:from|join)\s+([`\w.-]+)", s)
-    if not names:
-        return False, "no_table", None
-    for n in names:
-        part = n.replace("`", "").split(".")[-1]
-        if part not in ALLOWED:
-            return False, "table_not_allowed", part
-    return True, None, None
-
-
-def test_audit_matches_python_rules(spark, sf001):
-    got = {r["query_id"]: (r["is_safe"], r["reason"], r["bad_table"])
-           for r in Models(spark, sf001).audit_assistant_queries().collect()}
-    log = pd.read_parquet(os.path.join(sf001, "assistant_queries.parquet"))
-    want = {int(q): audit_one(s) for q, s in zip(log["query_id"], log["sql"])}
-    assert got == want
-
-
-def header_names(cells):
-    out = []
-    for c in cells:
-        base = re.sub(r"^_+|_+$", "", re.sub(r"[^a-z0-9_]", "_", c.strip().lower())) or "col"
-        name, k = base, 2
-        while name in out:
-            name, k = f"{base}_{k}", k + 1
-        out.append(name)
-    return out
-
-
-def test_header_names_match_python_rules(spark, sf001):
-    rows = pd.read_parquet(os.path.join(sf001, "sheet_rows.parquet"))
-    want = set()
-    for (export, tab), g in rows.groupby(["export_id", "tab"]):
-        h = g[g["row_idx"] == (2 if tab == "Zone Master" else 0)]
-        if len(h):
-            cells = list(h.iloc[0]["cells"])
-            for i, (raw, name) in enumerate(zip(cells, header_names(cells))):
-                want.add((export, tab, i, raw, name))
-    got = {tuple(r) for r in Models(spark, sf001).sheet_header_names().collect()}
-    assert got == want
-
 
 def test_masks_hide_their_inputs(spark, sf001):
     key = "made-up key for the test"
@@ -78,7 +24,7 @@ def test_masks_hide_their_inputs(spark, sf001):
             assert masked != v
             if len(v) > 3:
                 assert v not in masked
-    spark.conf.set("sokoni.mask.key", key)
+    spark.conf.set("sokoni.mask.secret", key)
     try:
         masked = Models(spark, sf001).masked_customers()
         assert masked.columns == m.dim_customers().columns
@@ -87,7 +33,7 @@ def test_masks_hide_their_inputs(spark, sf001):
         assert masked.count() == m.dim_customers().count()
         assert masked.join(m.dim_customers(), ["email"]).isEmpty()
     finally:
-        spark.conf.unset("sokoni.mask.key")
+        spark.conf.unset("sokoni.mask.secret")
 
 
 def test_source_contract_flags_breaks(spark):

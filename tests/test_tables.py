@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sokoni.sources.tables import (
+    ConcurrentWrite,
     append_table,
+    latest_snapshot,
     month_layout,
     read_table,
     replace_partitions,
@@ -70,3 +72,31 @@ def test_replace_partitions_keeps_other_months(spark):
     assert sorted(r["id"] for r in read_table(spark, path).collect()) == ["a", "c"]
     with pytest.raises(ValueError):
         replace_partitions(frame(spark, [("z", D(2026, 5, 1), 1)]), path, layout, ["2026-02"])
+
+
+def test_append_keeps_the_layout(spark):
+    path = table_dir()
+    layout = month_layout("d")
+    replace_table(frame(spark, [("a", D(2026, 1, 5), 1)]), path, layout)
+    append_table(frame(spark, [("b", D(2026, 1, 6), 2), ("c", D(2026, 2, 6), 3)]), path)
+    replace_partitions(frame(spark, [("a2", D(2026, 1, 7), 4)]), path, layout, ["2026-01"])
+    assert sorted(r["id"] for r in read_table(spark, path).collect()) == ["a2", "c"]
+
+
+def test_other_layout_is_refused(spark):
+    path = table_dir()
+    replace_table(frame(spark, [("a", D(2026, 1, 5), 1)]), path)
+    with pytest.raises(ValueError, match="laid out"):
+        replace_partitions(frame(spark, [("b", D(2026, 1, 5), 1)]), path, month_layout("d"), ["2026-01"])
+    assert [r["id"] for r in read_table(spark, path).collect()] == ["a"]
+
+
+def test_second_writer_from_one_version_fails(spark):
+    path = table_dir()
+    layout = month_layout("d")
+    replace_table(frame(spark, [("a", D(2026, 1, 5), 1)]), path, layout)
+    base = latest_snapshot(spark, path)
+    replace_partitions(frame(spark, [("b", D(2026, 2, 5), 2)]), path, layout, ["2026-02"], base)
+    with pytest.raises(ConcurrentWrite):
+        replace_partitions(frame(spark, [("c", D(2026, 3, 5), 3)]), path, layout, ["2026-03"], base)
+    assert sorted(r["id"] for r in read_table(spark, path).collect()) == ["a", "b"]

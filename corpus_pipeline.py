@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and pack them into sequences of 2048 tokens."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=0)
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.tiktoken"), end_id=0)
 
 
 STAGES = [

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sokoni.llm.common import staged
-from sokoni.llm.tokens import encoder, tokenizer_spec
+from sokoni.llm.tokens import byte_encoding, tokenizer_spec
 
 # Pieces of one kind of sequence, longest first, and how many such sequences there are.
 Pattern = tuple[tuple[int, ...], int]
@@ -102,25 +102,25 @@ def places(patterns: list[Pattern]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return table[:, 0], table[:, 1], table[:, 2], table[:, 3]
 
 
-def encode_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+def encode_pieces(docs: DataFrame, rank_file: str, end_id: int, capacity: int) -> DataFrame:
     """Each document's ids with ``end_id`` after them, in pieces of at most ``capacity``.
 
     Only the first piece of a longer document may be shorter.  nth numbers a
     partition's pieces of each length.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_spec(tokenizer_file))
+    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_spec(rank_file))
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids_crc32", pa.int64()), ("part", pa.int32()), ("nth", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, seen, encode_text = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), encoder(spec.value).encode
+        part, seen, encode_text = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), byte_encoding(spec.value).encode_ordinary
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows, ids = [], []
                 for doc_id, text in zip(batch["doc_id"].slice(at, 256).to_pylist(), batch["text"].slice(at, 256).to_pylist()):
-                    tokens = np.append(encode_text(text), np.uint32(end_id)).astype("<u4")
+                    tokens = np.array([*encode_text(text), end_id], "<u4")
                     cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                         rows.append((doc_id, piece, start, end - start, zlib.crc32(tokens[start:end].tobytes()), part, seen[end - start]))
@@ -136,12 +136,13 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long, ids array<int>")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Pack all documents; one row per piece with its ids, sequence_id and offset there.
 
-    NULL texts are empty and hold ``end_id`` only.  Repeated rows are packed each.
+    ``rank_file`` is a byte-level vocabulary in tiktoken's form.  NULL texts are empty and hold
+    ``end_id`` only.  Repeated rows are packed each.
     """
-    pieces = staged(encode_pieces(docs, tokenizer_file, end_id, capacity), "packing")
+    pieces = staged(encode_pieces(docs, rank_file, end_id, capacity), "packing")
     by_part = staged(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "packing")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     numbered = by_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))

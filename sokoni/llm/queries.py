@@ -47,7 +47,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pieces and their places in training sequences of 2048 tokens."""
-    return pack_documents(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), end_id=0).drop("ids")
+    return pack_documents(documents(spark, folder), tokenizer_path("byte_bpe_50k.tiktoken"), end_id=0).drop("ids")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Fast exact encoding with a public tokenizer.
+"""Encoding with public tokenizers.
 
-The tokenizers split a text before each run of white space that follows a
-visible character, and never merge across it.  So a text's ids are those of
-its units (white space and the characters up to the next white space) in a
-row, and each task encodes a frequent unit only once.
+``UnitEncoder`` is for the tokenizers library.  Its tokenizers split a text
+before each run of white space that follows a visible character, and never
+merge across it.  So a text's ids are those of its units (white space and the
+characters up to the next white space) in a row, and each task encodes a frequent unit only once.
+
+``byte_encoding`` reads a byte-level vocabulary's ranks for tiktoken, which gives the same ids as the
+tokenizers library does with that vocabulary, and faster.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from functools import lru_cache
@@ -16,6 +20,10 @@ import numpy as np
 
 # Unicode white space; Python's \s also takes the separators \x1c to \x1f, which tokenizers treat as symbols.
 UNITS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+WORDS = re.compile(r"[\S\x1c-\x1f]+")
+
+# How byte-level vocabularies split a text: contractions, letters, numbers and other signs, each with a space before, and white space.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -26,17 +34,26 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class UnitEncoder:
     """Encodes texts to uint32 ids, remembering up to ``room`` characters of units."""
 
-    def __init__(self, spec: str, room: int = 2_000_000):
+    def __init__(self, spec: str, room: int = 8_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        encoded = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in (" ", "\n", "\u00c0B", "\u00e0b")]
+        self.units = UNITS if encoded[0] or encoded[1] else WORDS  # white space that has no ids is left out
+        self.folds_case = encoded[2] == encoded[3]
         self.known: dict[str, bytes] = {}
         self.room = self.left = room
 
     def encode(self, text: str) -> np.ndarray:
-        units = UNITS.findall(text)
+        if self.folds_case:
+            try:
+                text.encode("latin-1")  # among these letters, lower case is the same everywhere
+                text = text.lower()
+            except UnicodeEncodeError:
+                pass
+        units = self.units.findall(text)
         known = self.known
         new = list({u for u in units if u not in known})
         if new:
@@ -56,6 +73,15 @@ def encoder(spec: str) -> UnitEncoder:
 
 
 def tokenizer_spec(path: str) -> str:
-    """A tokenizer file's JSON text, which tasks receive so that they need no local file."""
+    """A tokenizer file's text, which tasks receive so that they need no local file."""
     with open(path, encoding="utf-8") as f:
         return f.read()
+
+
+@lru_cache(maxsize=2)
+def byte_encoding(ranks: str):
+    """The worker process's tiktoken encoding for the text of a rank file."""
+    import tiktoken
+
+    pairs = (line.split() for line in ranks.splitlines())
+    return tiktoken.Encoding("ranks", pat_str=BYTE_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})

@@ -10,7 +10,9 @@ daily AS (
     SELECT i.order_item_id, min(i.product_id) AS product_id, min(o.warehouse_id) AS warehouse_id,
            min(o.order_date) AS order_date, min(i.quantity) AS quantity
     FROM order_items i JOIN (SELECT order_id, min(warehouse_id) AS warehouse_id, min(order_date) AS order_date
-                             FROM shop_orders WHERE order_status = 'delivered' GROUP BY 1) o ON i.order_id = o.order_id
+                             FROM shop_orders WHERE order_status = 'delivered'
+                               AND order_date <= (SELECT max(snapshot_date) FROM latest)
+                               AND order_date > (SELECT min(snapshot_date) - 28 FROM latest) GROUP BY 1) o ON i.order_id = o.order_id
     GROUP BY i.order_item_id, i.order_id) GROUP BY ALL),
 sold AS (
   SELECT l.product_id, l.warehouse_id, l.snapshot_date, l.qty_available,

@@ -1,9 +1,10 @@
 """Remove passages of several lines that other documents hold too.
 
 Lines are grouped into chunks whose borders depend only on the lines around
-them: a chunk ends where the hash of the last two lines' hashes falls in one of
-``SPREAD`` classes.  So a passage is cut alike wherever it stands, and text
-inserted before it moves no later border.  Of each chunk of two lines or more
+them: a rolling hash covers the hashes of two neighbouring lines, and a chunk ends
+where it is lower than before and after.  So chunks have two lines or more (three on
+average), a passage is cut alike wherever it stands, and text inserted before it
+moves no later border.  Of each chunk of two lines or more
 that occurs again anywhere, byte for byte, the first copy stays (smallest doc_id,
 then place in the text) and the others go.
 
@@ -18,17 +19,16 @@ from pyspark.sql import functions as F
 
 from sokoni.llm.common import staged
 
-SPREAD = 3  # lines in a chunk, on average
-
 
 def line_chunks(text: Column) -> Column:
     """The text's chunks in order, as struct<text, n_lines>; joined by line breaks they are the text."""
     def cut(lines: Column) -> Column:
         hashes = F.transform(lines, lambda x: F.xxhash64(x))
+        rolling = F.transform(F.array(hashes), lambda hs: F.transform(hs, lambda h, i: F.xxhash64(F.get(hs, i - 1), h)))
         last = F.size(lines)
-        ends = F.filter(F.transform(hashes, lambda h, i: F.when(
-            (i + 1 == last) | (F.pmod(F.xxhash64(F.get(hashes, i - 1), h), F.lit(SPREAD)) == 0), i + 1)), lambda e: e.isNotNull())
-        return F.transform(F.array(ends), lambda es: F.transform(es, lambda e, k: F.struct(
+        ends = F.transform(rolling, lambda rs: F.filter(F.transform(rs, lambda r, i: F.when(
+            (i + 1 == last) | ((r < F.get(rs, i - 1)) & (r < F.get(rs, i + 1))), i + 1)), lambda e: e.isNotNull()))
+        return F.transform(ends, lambda es: F.transform(es, lambda e, k: F.struct(
             F.coalesce(F.get(es, k - 1), F.lit(0)).alias("start"), e.alias("end"))))[0]
 
     both = F.transform(F.array(F.split(text, "\n", -1)), lambda lines: F.transform(cut(lines), lambda x: F.struct(

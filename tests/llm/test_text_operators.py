@@ -160,6 +160,6 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert found[0]["text"] == texts[0] and found[0]["removed_lines"] == 0
     for d in range(1, 5):
         left, lines = found[d]["text"].split("\n"), texts[d].split("\n")
-        assert len(lines) - len(left) == found[d]["removed_lines"] >= 20
+        assert len(lines) - len(left) == found[d]["removed_lines"] >= 30
         assert [x for x in lines if x not in passage] == [x for x in left if x not in passage]
     assert [found[len(texts) + i]["text"] for i in range(len(ODD))] == ODD

@@ -1,15 +1,17 @@
-"""Remove passages of several lines that other documents hold too.
-
-Lines are grouped into chunks whose borders depend only on the lines around
-them: a rolling hash covers the hashes of two neighbouring lines, and a chunk ends
-where it is lower than before and after.  So chunks have two lines or more (three on
-average), a passage is cut alike wherever it stands, and text inserted before it
-moves no later border.  Of each chunk of two lines or more
-that occurs again anywhere, byte for byte, the first copy stays (smallest doc_id,
-then place in the text) and the others go.
-
-Single lines are never removed, nor chunks shorter than ``min_chars``.  A NULL
-text stays NULL and is never a copy.  Repeated rows are one document.
+"""Remove passages that other documents hold too, wherever in a text they stand.
+
+Many texts hold whole paragraphs in one line, so texts are first wrapped into short lines:
+after each line break and after each word of six characters or more.  These lines are grouped
+into chunks whose borders depend only on the lines around them: a rolling hash covers
+the hashes of two neighbouring lines, and a chunk ends where it is lower than at the two
+places before and after.  So a passage is cut alike wherever it stands, and text inserted
+before it moves no later border.  Chunks hold about ten words, and nearly every passage of 50
+words or more has whole chunks in it.  Of each chunk of two lines or more that occurs again
+anywhere, byte for byte, the first copy stays (smallest doc_id, then place in the text) and
+the others go.  The first and last words of a passage, whose chunks reach beyond it, stay.
+
+Chunks shorter than ``min_chars`` are never removed.  A NULL text stays NULL and is never a
+copy.  Repeated rows are one document.
 """
 
 from __future__ import annotations
@@ -20,26 +22,33 @@ from pyspark.sql import functions as F
 from sokoni.llm.common import staged
 
 
+LINE_END = r"(?<=\n|\S{6}\s)"
+
+
 def line_chunks(text: Column) -> Column:
-    """The text's chunks in order, as struct<text, n_lines>; joined by line breaks they are the text."""
+    """The text's chunks in order, as struct<text, n_lines>; put together they are the text."""
     def cut(lines: Column) -> Column:
         hashes = F.transform(lines, lambda x: F.xxhash64(x))
         rolling = F.transform(F.array(hashes), lambda hs: F.transform(hs, lambda h, i: F.xxhash64(F.get(hs, i - 1), h)))
         last = F.size(lines)
         ends = F.transform(rolling, lambda rs: F.filter(F.transform(rs, lambda r, i: F.when(
-            (i + 1 == last) | ((r < F.get(rs, i - 1)) & (r < F.get(rs, i + 1))), i + 1)), lambda e: e.isNotNull()))
+            (i + 1 == last) | (r < F.least(*(F.get(rs, i + k) for k in (-2, -1, 1, 2)))), i + 1)), lambda e: e.isNotNull()))
         return F.transform(ends, lambda es: F.transform(es, lambda e, k: F.struct(
             F.coalesce(F.get(es, k - 1), F.lit(0)).alias("start"), e.alias("end"))))[0]
 
-    both = F.transform(F.array(F.split(text, "\n", -1)), lambda lines: F.transform(cut(lines), lambda x: F.struct(
-        F.array_join(F.slice(lines, x["start"] + 1, x["end"] - x["start"]), "\n").alias("text"), (x["end"] - x["start"]).alias("n_lines"))))
+    both = F.transform(F.array(F.split(text, LINE_END, -1)), lambda lines: F.transform(cut(lines), lambda x: F.struct(
+        F.array_join(F.slice(lines, x["start"] + 1, x["end"] - x["start"]), "").alias("text"), (x["end"] - x["start"]).alias("n_lines"))))
     return both[0]
 
 
+def line_breaks(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+
+
 def remove_repeated_chunks(docs: DataFrame, min_chars: int = 40) -> DataFrame:
-    """``docs`` with the repeated chunks taken out of text, and the number of lines that went as removed_lines."""
+    """``docs`` with the repeated chunks taken out of text; removed_lines and removed_chars count what went."""
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    chunks = keyed.where(F.contains("text", F.lit("\n"))).select("doc_id", "key", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"))
+    chunks = keyed.select("doc_id", "key", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"))
     chunks = chunks.where((F.col("chunk.n_lines") > 1) & (F.length("chunk.text") >= min_chars)).select(
         "doc_id", "key", "place", F.xxhash64("chunk.text").alias("hash"), F.col("chunk.text").alias("chunk"))
     # Grouping by the chunk itself compares bytes; a hash that stands for two texts is left alone.
@@ -54,8 +63,12 @@ def remove_repeated_chunks(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     found = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(removed.hint("merge"), F.col("_key") == F.col("_removed_key"), "left")
     found = found.withColumn("_chunks", F.when(F.col("_places").isNotNull(), line_chunks(F.col("text"))))
     kept = F.filter("_chunks", lambda c, i: ~F.array_contains("_places", i))
-    gone = F.filter("_chunks", lambda c, i: F.array_contains("_places", i))
-    text = F.coalesce(F.array_join(F.transform(kept, lambda c: c["text"]), "\n"), F.col("text"))
-    lines = F.coalesce(F.aggregate(gone, F.lit(0), lambda n, c: n + c["n_lines"]), F.lit(0)).cast("long")
-    others = [F.col(c) for c in docs.columns if c not in ("text", "removed_lines")]
-    return found.select(*others, text.alias("text"), lines.alias("removed_lines"))
+    joined = F.array_join(F.transform(kept, lambda c: c["text"]), "")
+    # A text whose last lines went ends without a line break, as it did before.
+    left = F.when(F.endswith("text", F.lit("\n")), joined).otherwise(F.regexp_replace(joined, r"\n\z", ""))
+    found = found.withColumn("_left", F.coalesce(left, F.col("text")))
+    others = [F.col(c) for c in docs.columns if c not in ("text", "removed_lines", "removed_chars")]
+    return found.select(
+        *others, F.col("_left").alias("text"),
+        F.coalesce(line_breaks(F.col("text")) - line_breaks(F.col("_left")), F.lit(0)).cast("long").alias("removed_lines"),
+        F.coalesce(F.length("text") - F.length("_left"), F.lit(0)).cast("long").alias("removed_chars"))

@@ -64,4 +64,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without passages that an earlier document holds."""
-    return remove_repeated_chunks(documents(spark, folder)).select("doc_id", "text", "removed_lines")
+    return remove_repeated_chunks(documents(spark, folder)).select("doc_id", "text", "removed_lines", "removed_chars")

@@ -163,3 +163,18 @@ def test_repeated_passages_go_and_the_first_stays(spark):
         assert len(lines) - len(left) == found[d]["removed_lines"] >= 30
         assert [x for x in lines if x not in passage] == [x for x in left if x not in passage]
     assert [found[len(texts) + i]["text"] for i in range(len(ODD))] == ODD
+
+
+def test_passages_within_lines_go_wherever_they_stand(spark):
+    def prose(seed, n):
+        return " ".join(hashlib.md5(f"{seed}.{i}".encode()).hexdigest()[:2 + i * 7 % 9] for i in range(n))
+
+    passages = [prose(900 + p, 60) for p in range(20)]
+    texts = [f"{prose(2 * d, 31 + d)} {passages[d % 20]} {prose(2 * d + 1, 40)}" for d in range(60)] + [prose(5000 + i, 80) for i in range(20)]
+    found = {r["doc_id"]: r for r in remove_repeated_chunks(table(spark, texts)).collect()}
+    assert all(found[d]["text"] == texts[d] and found[d]["removed_chars"] == 0 for d in (*range(20), *range(60, 80)))
+    cut = [d for d in range(20, 60) if passages[d % 20] not in found[d]["text"]]
+    assert len(cut) >= 38
+    for d in range(20, 60):
+        assert found[d]["text"].startswith(prose(2 * d, 31 + d)) and found[d]["text"].endswith(prose(2 * d + 1, 40))
+        assert len(texts[d]) - len(found[d]["text"]) == found[d]["removed_chars"]

@@ -1,10 +1,9 @@
 """Remove passages that other documents hold too, wherever in a text they stand.
 
 Many texts hold whole paragraphs in one line, so texts are first wrapped into short lines:
-after each line break and after each word of six characters or more.  These lines are grouped
+after each line break and after each word of seven characters or more.  These lines are grouped
 into chunks whose borders depend only on the lines around them: a rolling hash covers
-the hashes of two neighbouring lines, and a chunk ends where it is lower than at the two
-places before and after.  So a passage is cut alike wherever it stands, and text inserted
+two neighbouring lines, and a chunk ends where it is lower than before and after.  So a passage is cut alike wherever it stands, and text inserted
 before it moves no later border.  Chunks hold about ten words, and nearly every passage of 50
 words or more has whole chunks in it.  Of each chunk of two lines or more that occurs again
 anywhere, byte for byte, the first copy stays (smallest doc_id, then place in the text) and
@@ -22,21 +21,20 @@ from pyspark.sql import functions as F
 from sokoni.llm.common import staged
 
 
-LINE_END = r"(?<=\n|\S{6}\s)"
+# The first test rules most places out cheaply.
+LINE_END = r"(?<=\s)(?:(?<=\n)|(?<=\S{7}\s))"
 
 
 def line_chunks(text: Column) -> Column:
     """The text's chunks in order, as struct<text, n_lines>; put together they are the text."""
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda x: F.xxhash64(x))
-        rolling = F.transform(F.array(hashes), lambda hs: F.transform(hs, lambda h, i: F.xxhash64(F.get(hs, i - 1), h)))
-        last = F.size(lines)
-        ends = F.transform(rolling, lambda rs: F.filter(F.transform(rs, lambda r, i: F.when(
-            (i + 1 == last) | (r < F.least(*(F.get(rs, i + k) for k in (-2, -1, 1, 2)))), i + 1)), lambda e: e.isNotNull()))
+    def spans(lines: Column) -> Column:
+        rolling = F.transform(lines, lambda x, i: F.xxhash64(F.get(lines, i - 1), x))
+        ends = F.transform(F.array(rolling), lambda rs: F.filter(F.sequence(F.lit(1), F.size(rs)), lambda e: (
+            (F.get(rs, e - 1) < F.get(rs, e - 2)) & (F.get(rs, e - 1) < F.get(rs, e))) | (e == F.size(rs))))
         return F.transform(ends, lambda es: F.transform(es, lambda e, k: F.struct(
             F.coalesce(F.get(es, k - 1), F.lit(0)).alias("start"), e.alias("end"))))[0]
 
-    both = F.transform(F.array(F.split(text, LINE_END, -1)), lambda lines: F.transform(cut(lines), lambda x: F.struct(
+    both = F.transform(F.array(F.split(text, LINE_END, -1)), lambda lines: F.transform(spans(lines), lambda x: F.struct(
         F.array_join(F.slice(lines, x["start"] + 1, x["end"] - x["start"]), "").alias("text"), (x["end"] - x["start"]).alias("n_lines"))))
     return both[0]
 
@@ -51,6 +49,7 @@ def remove_repeated_chunks(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     chunks = keyed.select("doc_id", "key", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"))
     chunks = chunks.where((F.col("chunk.n_lines") > 1) & (F.length("chunk.text") >= min_chars)).select(
         "doc_id", "key", "place", F.xxhash64("chunk.text").alias("hash"), F.col("chunk.text").alias("chunk"))
+    chunks = staged(chunks, "line_dedup")
     # Grouping by the chunk itself compares bytes; a hash that stands for two texts is left alone.
     first = F.min(F.struct("doc_id", "key", "place"))
     copies = chunks.groupBy("hash", "chunk").agg(F.count("*").alias("n"), first.alias("first")).groupBy("hash").agg(

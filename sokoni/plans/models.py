@@ -32,6 +32,7 @@ from sokoni.operators import reports as R
 from sokoni.operators import marts as M
 from sokoni.operators import metrics as MT
 from sokoni.operators import ops_sheets as O
+from sokoni.operators import order_reports as OR
 from sokoni.operators import performance as P
 from sokoni.operators import staging as S
 from sokoni.sources import sheets as SH
@@ -229,6 +230,18 @@ class Models:
     def zone_delivery_performance(self) -> DataFrame:
         return P.zone_delivery_performance(self.fct_deliveries(), self.dim_delivery_zones())
 
+    @_once
+    def payment_reconciliation(self) -> DataFrame:
+        return OR.payment_reconciliation(self.stg_orders(), self.stg_payments())
+
+    @_once
+    def driver_delivery_performance(self) -> DataFrame:
+        return OR.driver_delivery_performance(self.int_delivery_times(), self.raw.driver_register)
+
+    @_once
+    def fct_order_fulfilment(self) -> DataFrame:
+        return OR.fct_order_fulfilment(self.stg_orders(), self.stg_payments(), self.stg_deliveries())
+
     # metrics
     @_once
     def orders_by_day(self) -> DataFrame:
@@ -480,6 +493,9 @@ zone_delivery_performance = _model("zone_delivery_performance")
 inventory_days_of_cover = _model("inventory_days_of_cover")
 product_margin_by_month = _model("product_margin_by_month")
 customer_cohort_retention = _model("customer_cohort_retention")
+payment_reconciliation = _model("payment_reconciliation")
+driver_delivery_performance = _model("driver_delivery_performance")
+fct_order_fulfilment = _model("fct_order_fulfilment")
 customer_segments = _model("customer_segments")
 customer_channels = _model("customer_channels")
 ai_daily_metrics = _model("ai_daily_metrics")

@@ -90,4 +90,7 @@ QUERIES: dict[str, Job] = {
     "inventory_days_of_cover": models.inventory_days_of_cover,
     "product_margin_by_month": models.product_margin_by_month,
     "customer_cohort_retention": models.customer_cohort_retention,
+    "payment_reconciliation": models.payment_reconciliation,
+    "driver_delivery_performance": models.driver_delivery_performance,
+    "fct_order_fulfilment": models.fct_order_fulfilment,
 }

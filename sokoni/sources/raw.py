@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLE_NAMES: tuple[str, ...] = (
     "suppliers", "products", "customers", "shop_orders", "order_items", "payments",
     "deliveries", "inventory_snapshots", "supplier_orders", "sheet_rows",
-    "warehouse_jobs", "assistant_queries",
+    "warehouse_jobs", "assistant_queries", "driver_register",
 )
 
 

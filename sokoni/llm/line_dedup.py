@@ -1,13 +1,15 @@
 """Remove passages that other documents hold too, wherever in a text they stand.
 
 Many texts hold whole paragraphs in one line, so texts are first wrapped into short lines:
-after each line break and after each word of seven characters or more.  These lines are grouped
-into chunks whose borders depend only on the lines around them: a rolling hash covers
-two neighbouring lines, and a chunk ends where it is lower than before and after.  So a passage is cut alike wherever it stands, and text inserted
-before it moves no later border.  Chunks hold about ten words, and most passages of 50
-words or more has whole chunks in it.  Of each chunk of two lines or more that occurs again
-anywhere, byte for byte, the first copy stays (smallest doc_id, then place in the text) and
-the others go.  The first and last words of a passage, whose chunks reach beyond it, stay.
+after each line break and after each word of seven characters or more.  These lines are
+grouped into chunks whose borders depend only on the lines around them: a rolling hash covers
+two neighbouring lines, and a chunk ends where it is lower than before and after.  So a
+passage is cut alike wherever it stands, and text inserted before it moves no later border.
+Chunks hold about ten words, and most passages of 50 words or more have whole chunks in them.
+
+Of each chunk of two lines or more that occurs again anywhere, byte for byte, the first copy
+stays (smallest doc_id, then place in the text) and the others go.  The first and last words
+of a passage, whose chunks reach beyond it, stay.
 
 Chunks shorter than ``min_chars`` are never removed.  A NULL text stays NULL and is never a
 copy.  Repeated rows are one document.

@@ -12,6 +12,7 @@ shrinks the instance without costing a sequence.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sokoni.llm.common import staged
-from sokoni.llm.tokens import byte_encoding, tokenizer_spec
+from sokoni.llm.tokens import byte_encoder, tokenizer_spec
 
 # Pieces of one kind of sequence, longest first, and how many such sequences there are.
 Pattern = tuple[tuple[int, ...], int]
@@ -108,14 +109,14 @@ def encode_pieces(docs: DataFrame, rank_file: str, end_id: int, capacity: int) -
     Only the first piece of a longer document may be shorter.  nth numbers a
     partition's pieces of each length.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_spec(rank_file))
+    specs = docs.sparkSession.sparkContext.broadcast((tokenizer_spec(rank_file), tokenizer_spec(f"{os.path.splitext(rank_file)[0]}.json")))
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids_crc32", pa.int64()), ("part", pa.int32()), ("nth", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, seen, encode_text = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), byte_encoding(spec.value).encode_ordinary
+        part, seen, encode_text = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), byte_encoder(*specs.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows, ids = [], []
@@ -139,7 +140,8 @@ def encode_pieces(docs: DataFrame, rank_file: str, end_id: int, capacity: int) -
 def pack_documents(docs: DataFrame, rank_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Pack all documents; one row per piece with its ids, sequence_id and offset there.
 
-    ``rank_file`` is a byte-level vocabulary in tiktoken's form.  NULL texts are empty and hold
+    ``rank_file`` is a byte-level vocabulary in tiktoken's form; the same in the tokenizers library's form
+    lies beside it, with the ending .json.  NULL texts are empty and hold
     ``end_id`` only.  Repeated rows are packed each.
     """
     pieces = staged(encode_pieces(docs, rank_file, end_id, capacity), "packing")

@@ -6,7 +6,8 @@ merge across it.  So a text's ids are those of its units (white space and the
 characters up to the next white space) in a row, and each task encodes a frequent unit only once.
 
 ``byte_encoding`` reads a byte-level vocabulary's ranks for tiktoken, which gives the same ids as the
-tokenizers library does with that vocabulary, and faster.
+tokenizers library does with that vocabulary, and faster.  tiktoken fails on about a million
+white-space characters in a row, so ``byte_encoder`` leaves texts with long runs to the tokenizers library.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +23,8 @@ import numpy as np
 # Unicode white space; Python's \s also takes the separators \x1c to \x1f, which tokenizers treat as symbols.
 UNITS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WORDS = re.compile(r"[\S\x1c-\x1f]+")
+SPACE = re.compile(r"\s+")
+LONG_SPACE = 100_000
 
 # How byte-level vocabularies split a text: contractions, letters, numbers and other signs, each with a space before, and white space.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,3 +89,15 @@ def byte_encoding(ranks: str):
 
     pairs = (line.split() for line in ranks.splitlines())
     return tiktoken.Encoding("ranks", pat_str=BYTE_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+
+
+def byte_encoder(ranks: str, spec: str) -> Callable[[str], Sequence[int]]:
+    """Encodes texts by a byte-level vocabulary, given as a rank file's text and as a tokenizer's JSON text."""
+    encode_fast = byte_encoding(ranks).encode_ordinary
+
+    def encode(text: str) -> Sequence[int]:
+        if len(text) >= LONG_SPACE and any(len(m[0]) >= LONG_SPACE for m in SPACE.finditer(text)):
+            return encoder(spec).encode(text)
+        return encode_fast(text)
+
+    return encode

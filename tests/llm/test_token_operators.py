@@ -68,6 +68,13 @@ def test_packed_sequences_hold_every_piece(spark):
     assert pack_documents(docs.limit(0), tokenizer_path("byte_bpe_50k.tiktoken"), 0).count() == 0
 
 
+def test_packing_takes_any_run_of_white_space(spark):
+    text = "made up" + " \n" * 1_000_000 + "end"
+    packed = pack_documents(spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string"), tokenizer_path("byte_bpe_50k.tiktoken"), 0)
+    ids = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert [x for r in sorted(packed.where("doc_id = 1").collect(), key=lambda r: r["start"]) for x in r["ids"]] == [*ids, 0]
+
+
 def test_packing_is_tight():
     rng = np.random.default_rng(3)
     for most in (5, 40, 100):

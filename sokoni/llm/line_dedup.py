@@ -7,18 +7,22 @@ two neighbouring lines, and a chunk ends where it is lower than before and after
 passage is cut alike wherever it stands, and text inserted before it moves no later border.
 Chunks hold about ten words, and most passages of 50 words or more have whole chunks in them.
 
-Of each chunk of two lines or more that occurs again anywhere, byte for byte, the first copy
-stays (smallest doc_id, then place in the text) and the others go.  The first and last words
-of a passage, whose chunks reach beyond it, stay.
+A chunk of fewer than ``min_chars`` characters is joined with those after it until it has as many.
+Of each such unit that occurs again anywhere, the first copy stays (smallest doc_id, then place in
+the text) and the others go.  From there each match is followed word by word in both directions
+while the text agrees with that around the first copy, so whole passages go, and documents that an
+earlier one holds in full leave nothing behind.
 
-Chunks shorter than ``min_chars`` are never removed.  A NULL text stays NULL and is never a
-copy.  Repeated rows are one document.
+Passages without a repeated unit stay.  A NULL text stays NULL and is never a copy.  Repeated rows are one document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sokoni.llm.common import staged
 
@@ -27,49 +31,116 @@ from sokoni.llm.common import staged
 LINE_END = r"(?<=\s)(?:(?<=\n)|(?<=\S{7}\s))"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def line_chunks(text: Column) -> Column:
-    """The text's chunks in order, as struct<text, n_lines>; put together they are the text."""
-    def spans(lines: Column) -> Column:
+    """The text's chunks in order; put together they are the text."""
+    def ends(lines: Column) -> Column:
         rolling = F.transform(lines, lambda x, i: F.xxhash64(F.get(lines, i - 1), x))
-        ends = F.transform(F.array(rolling), lambda rs: F.filter(F.sequence(F.lit(1), F.size(rs)), lambda e: (
+        return let(rolling, lambda rs: F.filter(F.sequence(F.lit(1), F.size(rs)), lambda e: (
             (F.get(rs, e - 1) < F.get(rs, e - 2)) & (F.get(rs, e - 1) < F.get(rs, e))) | (e == F.size(rs))))
-        return F.transform(ends, lambda es: F.transform(es, lambda e, k: F.struct(
-            F.coalesce(F.get(es, k - 1), F.lit(0)).alias("start"), e.alias("end"))))[0]
 
-    both = F.transform(F.array(F.split(text, LINE_END, -1)), lambda lines: F.transform(spans(lines), lambda x: F.struct(
-        F.array_join(F.slice(lines, x["start"] + 1, x["end"] - x["start"]), "").alias("text"), (x["end"] - x["start"]).alias("n_lines"))))
-    return both[0]
+    return let(F.split(text, LINE_END, -1), lambda lines: let(ends(lines), lambda es: F.transform(
+        es, lambda e, k: let(F.coalesce(F.get(es, k - 1), F.lit(0)), lambda start: F.array_join(F.slice(lines, start + 1, e - start), "")))))
+
+
+def unit_sizes(chunks: Column, min_chars: int) -> Column:
+    """How many chunks from each one on have ``min_chars`` characters; 0 if the text ends before."""
+    def count(i: Column) -> Column:
+        start = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("n"))
+        return F.aggregate(F.slice(chunks, i + 1, min_chars), start, lambda a, x: F.when(a["chars"] >= min_chars, a).otherwise(
+            F.struct((a["chars"] + F.length(x)).alias("chars"), (a["n"] + 1).alias("n"))), lambda a: F.when(a["chars"] >= min_chars, a["n"]).otherwise(0))
+
+    return F.transform(chunks, lambda x, i: F.when(F.length(x) >= min_chars, 1).otherwise(count(i)))
+
+
+def joined(chunks: Column, start: Column, n: Column) -> Column:
+    return F.array_join(F.slice(chunks, start + 1, n), "")
+
+
+def agreeing_chars(text: Column, other: Column, backwards: bool = False) -> Column:
+    """How many characters the words have that ``text`` shares with ``other`` at its start, or at its end."""
+    def words(x: Column) -> Column:
+        found = F.split(x, r"(?<=\s)", -1)
+        found = F.filter(found, lambda w: w != "")
+        return F.reverse(found) if backwards else found
+
+    def bare(found: Column) -> Column:
+        return F.transform(found, lambda w: F.translate(w, " \t\n\x0b\f\r", ""))
+
+    # One character more than the other text has shows whether its last word goes on.
+    near = (F.right if backwards else F.left)(text, F.length(other) + 1)
+    chars = let(words(near), lambda own: let(
+        F.array_position(F.zip_with(bare(own), bare(words(other)), lambda x, y: x.eqNullSafe(y)), False),
+        lambda p: F.length(F.array_join(F.slice(own, 1, F.when(p == 0, F.size(own)).otherwise(p - 1).cast("int")), ""))))
+    return F.when(F.length(other) > 0, chars).otherwise(0)
+
+
+def without_runs(chunks: Column, runs: Column) -> Column:
+    """The text without ``runs`` of chunks and the words beside them that agree with their first copies' surroundings."""
+    def rest(k: Column) -> Column:
+        start = F.coalesce(F.get(runs, k - 1)["end"], F.lit(0))
+        gap = joined(chunks, start, F.coalesce(F.get(runs, k)["start"], F.size(chunks)) - start)
+        return let(gap, lambda g: let(
+            F.struct(agreeing_chars(g, F.get(runs, k - 1)["after"]).alias("front"), agreeing_chars(g, F.get(runs, k)["before"], True).alias("back")),
+            lambda cut: F.substring(g, cut["front"] + 1, F.greatest(F.lit(0), F.length(g) - cut["front"] - cut["back"]))))
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), rest), "")
 
 
 def line_breaks(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
 
 
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """key and runs (start, end, before, after) of the texts' chunks that are later copies.
+
+    before and after are the text around the first copy, as far as a match can reach without another repeated unit.
+    """
+    units = texts.select("doc_id", "key", "chunks", F.posexplode("sizes").alias("place", "n")).where("n > 0")
+    marks = staged(units.select("doc_id", "key", "place", (F.col("place") + F.col("n")).alias("end"), F.unhex(F.md5(
+        joined(F.col("chunks"), F.col("place"), F.col("n")))).alias("mark")), "line_dedup")
+    firsts = staged(marks.groupBy("mark").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "place", "end")).alias("first")).where(
+        "n > 1").select("mark", F.col("first.key").alias("first_key"), F.col("first.place").alias("first_place"), F.col("first.end").alias("first_end")), "line_dedup")
+
+    # Units that overlap or touch make one run.
+    copies = marks.join(firsts.select("mark", "first_key", "first_place"), "mark").where("key != first_key OR place != first_place").select(
+        "key", "place", "end", "mark").distinct()
+    order = Window.partitionBy("key").orderBy("place")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    copies = copies.withColumn("opens", F.coalesce(F.col("place") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("opens").over(order))
+    runs = copies.groupBy("key", "run").agg(F.min("place").alias("start"), F.max("end").alias("end"), F.min_by("mark", "place").alias("first_mark"),
+                                            F.max_by("mark", "end").alias("last_mark"))
+
+    # A chunk's end depends on up to three lines before it and one after it, and chunks have two lines or more.
+    asked = firsts.groupBy("first_key").agg(F.collect_list(F.struct("mark", "first_place", "first_end")).alias("asked"))
+    around = texts.select("key", "chunks", "sizes").join(asked, F.col("key") == F.col("first_key")).select("chunks", "sizes", F.inline("asked"))
+    start = F.greatest(F.lit(0), F.col("first_place") - 3)
+    following = F.get("sizes", F.col("first_end"))
+    around = staged(around.select(
+        "mark", joined(F.col("chunks"), start, F.col("first_place") - start).alias("before"),
+        joined(F.col("chunks"), F.col("first_end"), F.when(following > 0, following + 2).otherwise(F.size("chunks"))).alias("after")
+    ).dropDuplicates(["mark"]), "line_dedup")
+    runs = runs.join(around.select(F.col("mark").alias("first_mark"), "before"), "first_mark").join(
+        around.select(F.col("mark").alias("last_mark"), "after"), "last_mark")
+    return staged(runs.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "before", "after"))).alias("runs")), "line_dedup")
+
+
 def remove_repeated_chunks(docs: DataFrame, min_chars: int = 40) -> DataFrame:
-    """``docs`` with the repeated chunks taken out of text; removed_lines and removed_chars count what went."""
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    chunks = keyed.select("doc_id", "key", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"))
-    chunks = chunks.where((F.col("chunk.n_lines") > 1) & (F.length("chunk.text") >= min_chars)).select(
-        "doc_id", "key", "place", F.xxhash64("chunk.text").alias("hash"), F.col("chunk.text").alias("chunk"))
-    chunks = staged(chunks, "line_dedup")
-    # Grouping by the chunk itself compares bytes; a hash that stands for two texts is left alone.
-    first = F.min(F.struct("doc_id", "key", "place"))
-    copies = chunks.groupBy("hash", "chunk").agg(F.count("*").alias("n"), first.alias("first")).groupBy("hash").agg(
-        F.count("*").alias("texts"), F.max("n").alias("n"), F.first("first").alias("first"))
-    copies = staged(copies.where("texts = 1 AND n > 1").select("hash", "first.key", "first.place").withColumnsRenamed(
-        {"key": "first_key", "place": "first_place"}), "line_dedup")
-    removed = chunks.drop("chunk").join(copies, "hash").where("key != first_key OR place != first_place")
-    removed = staged(removed.groupBy("key").agg(F.collect_set("place").alias("places")), "line_dedup").withColumnsRenamed(
-        {"key": "_removed_key", "places": "_places"})
-    found = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(removed.hint("merge"), F.col("_key") == F.col("_removed_key"), "left")
-    found = found.withColumn("_chunks", F.when(F.col("_places").isNotNull(), line_chunks(F.col("text"))))
-    kept = F.filter("_chunks", lambda c, i: ~F.array_contains("_places", i))
-    joined = F.array_join(F.transform(kept, lambda c: c["text"]), "")
+    """``docs`` with the repeated passages taken out of text; removed_lines and removed_chars count what went."""
+    others = [c for c in docs.columns if c not in ("text", "removed_lines", "removed_chars")]
+    texts = docs.select(F.struct(*others).alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("key"), line_chunks(F.col("text")).alias("chunks"))
+    texts = staged(texts.withColumn("sizes", unit_sizes(F.col("chunks"), min_chars)), "line_dedup")
+    runs = repeated_runs(texts).withColumnRenamed("key", "copy_key")
+    found = texts.join(runs.hint("merge"), F.col("key") == F.col("copy_key"), "left").select(
+        "row", F.array_join("chunks", "").alias("text"), F.when(F.col("runs").isNotNull(), without_runs(F.col("chunks"), F.col("runs"))).alias("rest"))
     # A text whose last lines went ends without a line break, as it did before.
-    left = F.when(F.endswith("text", F.lit("\n")), joined).otherwise(F.regexp_replace(joined, r"\n\z", ""))
-    found = found.withColumn("_left", F.coalesce(left, F.col("text")))
-    others = [F.col(c) for c in docs.columns if c not in ("text", "removed_lines", "removed_chars")]
+    left = F.when(F.endswith("text", F.lit("\n")), F.col("rest")).otherwise(F.regexp_replace("rest", r"\n\z", ""))
+    found = found.withColumn("left", F.coalesce(left, F.col("text")))
     return found.select(
-        *others, F.col("_left").alias("text"),
-        F.coalesce(line_breaks(F.col("text")) - line_breaks(F.col("_left")), F.lit(0)).cast("long").alias("removed_lines"),
-        F.coalesce(F.length("text") - F.length("_left"), F.lit(0)).cast("long").alias("removed_chars"))
+        *(F.col("row")[c].alias(c) for c in others), F.col("left").alias("text"),
+        F.coalesce(line_breaks(F.col("text")) - line_breaks(F.col("left")), F.lit(0)).cast("long").alias("removed_lines"),
+        F.coalesce(F.length("text") - F.length("left"), F.lit(0)).cast("long").alias("removed_chars"))

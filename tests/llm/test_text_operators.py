@@ -178,3 +178,15 @@ def test_passages_within_lines_go_wherever_they_stand(spark):
     for d in range(20, 60):
         assert found[d]["text"].startswith(prose(2 * d, 31 + d)) and found[d]["text"].endswith(prose(2 * d + 1, 40))
         assert len(texts[d]) - len(found[d]["text"]) == found[d]["removed_chars"]
+
+
+def prose(seed: int, n: int) -> str:
+    return " ".join(hashlib.md5(f"{seed}.{i}".encode()).hexdigest()[:4 + i * 7 % 9] for i in range(n))
+
+
+def test_short_passages_go_whole(spark):
+    sources = [prose(i, 400) for i in range(30)]
+    parts = [(prose(100 + i, 30), " ".join(s.split()[250 + i:300 + i + i % 10]), prose(200 + i, 30)) for i, s in enumerate(sources)]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(table(spark, [*sources, *map(" ".join, parts)])).collect()}
+    assert [found[i] for i in range(30)] == sources
+    assert sum(found[30 + i] == f"{a} {b}" for i, (a, _, b) in enumerate(parts)) >= 28

@@ -190,3 +190,12 @@ def test_short_passages_go_whole(spark):
     found = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(table(spark, [*sources, *map(" ".join, parts)])).collect()}
     assert [found[i] for i in range(30)] == sources
     assert sum(found[30 + i] == f"{a} {b}" for i, (a, _, b) in enumerate(parts)) >= 28
+
+
+def test_documents_held_in_full_leave_nothing(spark):
+    sources = [prose(i, 400) for i in range(30)]
+    held = [" ".join(s.split()[100 + i:200 + 2 * i]) for i, s in enumerate(sources)]
+    short_lines = "\n".join(map(str, range(300)))
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(table(spark, [*sources, *held, short_lines, short_lines])).collect()}
+    assert [found[i] for i in range(30)] == sources and found[60] == short_lines
+    assert not any(found[i] for i in (*range(30, 60), 61))

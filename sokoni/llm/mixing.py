@@ -3,7 +3,8 @@
 1. Each source gets a share of the mix by weight, up to a number of repeats of its own words.
 2. A source's documents fall into about as many blocks as a block has documents, by a hash of
    the row.  In a random order of blocks, whole blocks are drawn until the target is
-   reached; the last block gives the documents that still fit, longest first.
+   reached; the block in which that falls and those after it, one by one, give the documents
+   that still fit, longest first.
 3. A splitting tree deals the drawn blocks out to the output shards: at each node a random
    draw without replacement sends a part of the blocks left, so that each
    shard's counts by source follow the multivariate hypergeometric law and add up exactly.
@@ -75,6 +76,34 @@ def deal_out(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
     return dealt.select("turn", F.row_number().over(Window.partitionBy("turn").orderBy("shard", "place")).alias("nth"), "shard")
 
 
+def fill_up(blocks: DataFrame, placed: DataFrame, ahead: int = 32) -> DataFrame:
+    """turn, block and room: what is left to fill when the turn comes to each block that can give documents.
+
+    ``blocks`` are those from the one in which the target falls, about the square root of the number of
+    documents.  Their documents' sizes are read for up to ``ahead`` blocks of each source at a time.
+    """
+    spark, schema = blocks.sparkSession, "turn int, block long, room double"
+    waiting, rooms, found = {}, {}, []
+    for b in sorted(blocks.select("turn", "rank", "block", "words", "smallest", "room").collect()):
+        waiting.setdefault(b["turn"], []).append(b)
+        rooms.setdefault(b["turn"], b["room"])
+    while True:
+        waiting = {turn: left for turn, bs in waiting.items() if (left := [b for b in bs if b["smallest"] <= rooms[turn]])}
+        if not waiting:
+            return spark.createDataFrame(found, schema)
+        asked = spark.createDataFrame([(turn, b["block"], rooms[turn]) for turn, bs in waiting.items() for b in bs[:ahead]], schema)
+        sizes = {(r["turn"], r["block"]): r["sizes"] for r in placed.join(asked, ["turn", "block"]).where("size <= room").groupBy(
+            "turn", "block").agg(F.sort_array(F.collect_list("size"), asc=False).alias("sizes")).collect()}
+        for turn, bs in waiting.items():
+            for b in bs[:ahead]:
+                if b["smallest"] <= rooms[turn]:
+                    found.append((turn, b["block"], rooms[turn]))
+                for size in sizes[turn, b["block"]]:
+                    if size <= rooms[turn]:
+                        rooms[turn] -= size
+            waiting[turn] = bs[ahead:]
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2,
                 shard_words: int = 1_000_000, seed: int = 7) -> Mix:
     """Choose which documents the mix takes, how often, and in which shard."""
@@ -91,15 +120,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
     # Order the blocks of each source at random and find where its last, partial round through them ends.
     order = Window.partitionBy("turn").orderBy(F.xxhash64(F.lit(seed), "turn", "block"), "block")
-    blocks = placed.groupBy("turn", "block").agg(F.sum("size").alias("words")).join(
+    blocks = placed.groupBy("turn", "block").agg(F.sum("size").alias("words"), F.min("size").alias("smallest")).join(
         sources.select("turn", "full", (F.col("target") - F.col("full") * F.col("source_size")).alias("rest")), "turn")
-    blocks = blocks.withColumns({"rank": F.row_number().over(order), "n_blocks": F.count("*").over(Window.partitionBy("turn")),
-                                 "end": F.sum("words").over(order)})
-    part = (F.col("end") > F.col("rest")) & (F.col("end") - F.col("words") < F.col("rest"))
-    blocks = staged(blocks.select("turn", "block", "rank", "n_blocks", "full", part.alias("partial"),
-                                  (F.col("rest") - F.col("end") + F.col("words")).alias("room"),
-                                  (F.col("full") + (part | (F.col("end") <= F.col("rest"))).cast("int")).alias("rounds")), "mixing")
-    fitting = placed.join(blocks.where("partial").select("turn", "block", "room"), ["turn", "block"]).groupBy("turn", "room").agg(
+    blocks = staged(blocks.withColumns({"rank": F.row_number().over(order), "n_blocks": F.count("*").over(Window.partitionBy("turn")),
+                                        "end": F.sum("words").over(order)}), "mixing")
+    rooms = staged(fill_up(blocks.where("end > rest").withColumn("room", F.col("rest") - F.col("end") + F.col("words")), placed), "mixing")
+    blocks = blocks.join(rooms, ["turn", "block"], "left").select(
+        "turn", "block", "rank", "n_blocks", "full", F.col("room").isNotNull().alias("partial"),
+        (F.col("full") + (F.col("room").isNotNull() | (F.col("end") <= F.col("rest"))).cast("int")).alias("rounds"))
+    fitting = placed.join(rooms, ["turn", "block"]).groupBy("turn", "block", "room").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("size")).alias("order"), "key", "size"))).alias("docs"))
     fitting = fitting.select(F.explode(F.expr("""aggregate(docs, struct(room AS room, cast(array() AS array<bigint>) AS keys), (a, d) ->
         if(d.size <= a.room, struct(a.room - d.size AS room, array_append(a.keys, d.key) AS keys), a)).keys""")).alias("fits")).distinct()

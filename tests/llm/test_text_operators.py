@@ -61,6 +61,13 @@ def test_mix_meets_targets(spark):
     assert mix_report(docs.limit(0)).count() == 0
 
 
+def test_mix_meets_targets_beside_very_long_documents(spark):
+    rows = [(1000 * s + i, "a " * (4000 if i == 0 else 5 + (i * 37 + s) % 60), f"s{s:02}") for s in range(12) for i in range(250)]
+    found = mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,)).groupBy(
+        F.floor(F.col("doc_id") / 1000)).agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert all(abs(r["taken"] - r["target"]) <= 0.001 * r["target"] for r in found)
+
+
 @pytest.mark.parametrize("budget, history", [(2048, 512), (60, 20), (10, 500)])
 def test_conversations_come_back_exactly(spark, budget, history):
     # Made-up turns, with repeated numbers, a NULL role and control strings.

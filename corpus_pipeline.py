@@ -19,9 +19,12 @@ from sokoni.llm.tokens import tokenizer_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label documents with their predicted language; those without a letter go."""
+    """Label documents with their predicted language; those without a letter go.
+
+    If no document has a label to learn from, the others stay with an unknown language.
+    """
     found = language.identify(docs, language.train(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

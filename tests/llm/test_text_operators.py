@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_languages
 from sokoni.llm import language, line_quality
 from sokoni.llm.chat import conversation_digests, escape, format_conversations, unescape
 from sokoni.llm.fingerprints import changed_paragraphs, fingerprint, likeness, phrases
@@ -99,6 +100,11 @@ def test_language_of_made_up_tongues(spark):
     assert language.identify(held_out, language.train(held_out.withColumn("lang", F.lit(None).cast("string")))).where("lang_pred != 'und'").isEmpty()
 
 
+def test_documents_without_any_label_stay(spark):
+    docs = table(spark, ["one text", None, "12 !", "öl"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted((r["doc_id"], r["lang"]) for r in identify_languages(spark, docs, "").collect()) == [(0, "und"), (3, "und")]
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     texts = ["a@b@c.d x@y.z_d@e.f", "1.2.3.4.5.6.7.8 and 999.1.1.1", "\U0001f600 4539 1488 0343 6467", "call +1 (555) 010-2345.", "9" * 30_000, *ODD]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sokoni.llm import language, line_quality
 from sokoni.llm.common import documents
+from sokoni.llm.lexical_search import build_index, search
 from sokoni.llm.line_dedup import remove_repeated_chunks
 from sokoni.llm.mixing import mix_report
 from sokoni.llm.near_duplicates import near_duplicates
@@ -14,6 +15,8 @@ from sokoni.llm.packing import pack_documents
 from sokoni.llm.personal_data import find_personal_data, span_report
 from sokoni.llm.token_files import read_token_files, write_token_files
 from sokoni.llm.tokens import tokenizer_path
+from sokoni.llm.warc import read_archive, write_archive
+from sokoni.llm.whitening import whitened_components
 from sokoni.session import new_run_dir
 
 
@@ -65,3 +68,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without passages that an earlier document holds."""
     return remove_repeated_chunks(documents(spark, folder)).select("doc_id", "text", "removed_lines", "removed_chars")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    return search(build_index(documents(spark, folder)), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding."""
+    return whitened_components(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read back."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return read_archive(write_archive(pages, new_run_dir(spark, "warc")), payloads=False).drop("payload")

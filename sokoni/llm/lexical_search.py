@@ -21,6 +21,7 @@ from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 # Each shard has a row for every term, and one for the empty term with all its documents.
 # m, tf and n describe the groups of equal impact; docs holds their documents, as places in the shard's order.
 INDEX_SCHEMA = "shard int, term string, df long, m array<long>, tf array<int>, n array<int>, docs array<long>"
+EMPTY_INDEX = pa.table({"shard": pa.array([], pa.int32()), "term": pa.array([], pa.string()), "df": pa.array([], pa.int64()),
+                        "m": pa.array([], pa.list_(pa.int64())), "tf": pa.array([], pa.list_(pa.int32())),
+                        "n": pa.array([], pa.list_(pa.int32())), "docs": pa.array([], pa.list_(pa.int64()))})
 BANDS_PER_DOUBLING = 4
 
 
@@ -55,6 +59,11 @@ def terms_of(text: str) -> list[bytes]:
     return text.encode().translate(TERM_BYTES).split()
 
 
+@F.pandas_udf(T.LongType())
+def count_terms(text: pd.Series) -> pd.Series:
+    return text.map(lambda x: len(terms_of(x)) if x else 0).astype("int64")
+
+
 def impact(tf: np.ndarray, m: np.ndarray) -> np.ndarray:
     return 1_000_000_000 * tf // (1000 * tf + 8 * m)
 
@@ -66,9 +75,11 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def _shard_index(documents: int, terms: int):
     def build(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
         counts = [Counter(terms_of(text)) for text in table["text"].to_pylist()]
         length = np.array([c.total() for c in counts])
+        ids, counts, length = table["doc_id"].to_numpy()[length > 0], [c for c in counts if c], length[length > 0]
+        if not counts:
+            return EMPTY_INDEX
         m = np.array([10 + 90 * n * documents // terms for n in length.tolist()], np.int64)
         order = np.lexsort((ids, m))
         known: dict[bytes, int] = {}
@@ -99,11 +110,12 @@ def build_index(docs: DataFrame, shard_bytes: int = 8 << 20) -> Index:
 
     Repeated rows are documents of their own, so an id can then rank more than once.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").withColumn(
-        "length", F.regexp_count("text", F.lit(TERM)).cast("long")).where("length > 0")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL").withColumn("length", count_terms("text"))
+    # Texts without a term have no band.
     texts = texts.withColumn("band", F.floor(F.log2("length") * BANDS_PER_DOUBLING).cast("int"))
     # One row for each length band, of which there are four for every doubling.
-    bands = texts.groupBy("band").agg(F.count("*").alias("n"), F.sum("length").alias("terms"), F.sum(F.octet_length("text")).alias("bytes")).collect()
+    bands = [b for b in texts.groupBy("band").agg(F.count("*").alias("n"), F.sum("length").alias("terms"), F.sum(F.octet_length("text")).alias("bytes")).collect()
+             if b["band"] is not None]
     documents, terms = sum(b["n"] for b in bands), sum(b["terms"] for b in bands)
     first, width, shards = {}, {}, 0
     for b in sorted(bands):
@@ -113,7 +125,9 @@ def build_index(docs: DataFrame, shard_bytes: int = 8 << 20) -> Index:
     def of_band(values: dict[int, int]):
         return F.get(F.array(*(F.lit(values.get(k, 0)) for k in range(max(values, default=0) + 1))), F.col("band"))
 
-    shard = of_band(first) + F.pmod(F.xxhash64("doc_id"), F.greatest(of_band(width), F.lit(1)))
+    # Texts without a term go anywhere and are left out there; to filter them here would count their terms again.
+    chance = F.xxhash64("doc_id")
+    shard = F.coalesce(of_band(first) + F.pmod(chance, F.greatest(of_band(width), F.lit(1))), F.pmod(chance, F.lit(max(shards, 1))))
     dealt = texts.select(shard.cast("int").alias("shard"), "doc_id", "text")
     postings = dealt.groupBy("shard").applyInArrow(_shard_index(documents, terms), INDEX_SCHEMA)
     return Index(staged(postings, "lexical_index"), documents, terms)

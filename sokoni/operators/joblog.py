@@ -82,3 +82,23 @@ def cost_by_team(jobs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total_bytes_billed"), F.lit(0)).cast("bigint").alias("bytes_billed"),
         F.coalesce(F.sum("total_bytes_processed"), F.lit(0)).cast("bigint").alias("bytes_processed"),
     )
+
+
+def query_pattern(query: Column) -> Column:
+    """A query's text without what differs between runs: literals become ``?``, lists of equal items one
+    item, and case and white space don't matter."""
+    item = r"[^\s,()]"
+    # The possessive + keeps Java's matching of long lists from recursing.
+    repeats = rf"(?U)(?<!{item})({item}++)(?:\s*,\s*\1(?!{item}))++"
+    p = F.regexp_replace(F.regexp_replace(F.lower(query), "'[^']*'", "?"), "[0-9]+", "?")
+    return trim_ws(F.regexp_replace(F.regexp_replace(p, repeats, "$1"), r"(?U)\s+", " "))
+
+
+def cost_by_query_pattern(jobs: DataFrame) -> DataFrame:
+    """Jobs, users and bytes of queries that differ only in literals, case or spacing."""
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    return jobs.groupBy(query_pattern(F.col("query")).alias("pattern")).agg(
+        F.count("*").alias("jobs"), F.count_distinct("user_email").alias("users"),
+        total("total_bytes_billed").alias("bytes_billed"), total("total_bytes_processed").alias("bytes_processed"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
-from functools import wraps
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sokoni.functions.masking import mask_value
+from sokoni.operators.anomalies import unusual_metric_days as unusual_days
+from sokoni.operators.baskets import products_bought_together as bought_together
+from sokoni.operators import forecasts as FC
 from sokoni.operators import governed as G
 from sokoni.operators import intermediate as I
 from sokoni.operators import joblog as J
@@ -34,11 +37,14 @@ from sokoni.operators import metrics as MT
 from sokoni.operators import ops_sheets as O
 from sokoni.operators import order_reports as OR
 from sokoni.operators import performance as P
+from sokoni.operators.profile import profile_table
+from sokoni.operators import rosters as RO
 from sokoni.operators import staging as S
+from sokoni.operators import stock as ST
 from sokoni.sources import sheets as SH
 from sokoni.schemas import RAW_EXPORTS, RAW_SCHEMAS
 from sokoni.session import configure
-from sokoni.sources.raw import RawTables
+from sokoni.sources.raw import RAW_TABLE_NAMES, RawTables
 
 
 def _once(build: Callable[["Models"], DataFrame]) -> Callable[["Models"], DataFrame]:
@@ -242,6 +248,38 @@ class Models:
     def fct_order_fulfilment(self) -> DataFrame:
         return OR.fct_order_fulfilment(self.stg_orders(), self.stg_payments(), self.stg_deliveries())
 
+    # baskets, stock and demand
+    @_once
+    def products_bought_together(self) -> DataFrame:
+        return bought_together(self.raw.shop_orders, self.raw.order_items)
+
+    @_once
+    def order_lines_beyond_stock(self) -> DataFrame:
+        return ST.order_lines_beyond_stock(self.raw.shop_orders, self.raw.order_items, self.raw.inventory_snapshots)
+
+    @_once
+    def stockout_lost_sales(self) -> DataFrame:
+        return ST.stockout_lost_sales(self.raw.shop_orders, self.raw.order_items, self.raw.inventory_snapshots, self.raw.products)
+
+    def forecast_product_demand(self, cutoff: Column | None = None, horizon: int = 14) -> DataFrame:
+        if cutoff is None:
+            cutoff = F.date_sub(self.latest_order_date(), horizon)
+        return FC.forecast_product_demand(self.raw.products, self.raw.shop_orders, self.raw.order_items, cutoff, horizon)
+
+    def late_delivery_risk(self, cutoff: Column | None = None) -> DataFrame:
+        if cutoff is None:
+            cutoff = F.date_sub(F.to_date(self.raw.deliveries.agg(F.max("dispatch_at")).scalar()), 28)
+        return FC.late_delivery_risk(self.int_delivery_times(), cutoff)
+
+    # rosters
+    @_once
+    def roster_delivery_gaps(self) -> DataFrame:
+        return RO.roster_delivery_gaps(self.stg_ops_driver_roster(), self.raw.driver_register, self.raw.deliveries)
+
+    @_once
+    def driver_status_history(self) -> DataFrame:
+        return RO.driver_status_history(self.stg_ops_driver_roster())
+
     # metrics
     @_once
     def orders_by_day(self) -> DataFrame:
@@ -352,6 +390,10 @@ class Models:
         return d.select(*[masked.get(c, F.col(c)) for c in d.columns])
 
     # logs
+    @_once
+    def cost_by_query_pattern(self) -> DataFrame:
+        return J.cost_by_query_pattern(self.raw.warehouse_jobs)
+
     @_once
     def audit_assistant_queries(self) -> DataFrame:
         return J.audit_query_log(self.raw.assistant_queries)
@@ -365,6 +407,14 @@ class Models:
         return J.cost_by_team(self.raw.warehouse_jobs)
 
     # quality
+    @_once
+    def unusual_metric_days(self) -> DataFrame:
+        return unusual_days(self.metrics_daily())
+
+    @_once
+    def profile_raw_tables(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (profile_table(self.raw.table(name), name) for name in RAW_TABLE_NAMES))
+
     def model_frames(self, names: list[str] | tuple[str, ...]) -> dict[str, DataFrame]:
         return {n: getattr(self, n)() for n in names}
 
@@ -496,6 +546,16 @@ customer_cohort_retention = _model("customer_cohort_retention")
 payment_reconciliation = _model("payment_reconciliation")
 driver_delivery_performance = _model("driver_delivery_performance")
 fct_order_fulfilment = _model("fct_order_fulfilment")
+products_bought_together = _model("products_bought_together")
+order_lines_beyond_stock = _model("order_lines_beyond_stock")
+stockout_lost_sales = _model("stockout_lost_sales")
+forecast_product_demand = _model("forecast_product_demand")
+late_delivery_risk = _model("late_delivery_risk")
+roster_delivery_gaps = _model("roster_delivery_gaps")
+driver_status_history = _model("driver_status_history")
+cost_by_query_pattern = _model("cost_by_query_pattern")
+unusual_metric_days = _model("unusual_metric_days")
+profile_raw_tables = _model("profile_raw_tables")
 customer_segments = _model("customer_segments")
 customer_channels = _model("customer_channels")
 ai_daily_metrics = _model("ai_daily_metrics")

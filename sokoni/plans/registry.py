@@ -93,4 +93,14 @@ QUERIES: dict[str, Job] = {
     "payment_reconciliation": models.payment_reconciliation,
     "driver_delivery_performance": models.driver_delivery_performance,
     "fct_order_fulfilment": models.fct_order_fulfilment,
+    "products_bought_together": models.products_bought_together,
+    "order_lines_beyond_stock": models.order_lines_beyond_stock,
+    "stockout_lost_sales": models.stockout_lost_sales,
+    "forecast_product_demand": models.forecast_product_demand,
+    "late_delivery_risk": models.late_delivery_risk,
+    "roster_delivery_gaps": models.roster_delivery_gaps,
+    "driver_status_history": models.driver_status_history,
+    "cost_by_query_pattern": models.cost_by_query_pattern,
+    "unusual_metric_days": models.unusual_metric_days,
+    "profile_raw_tables": models.profile_raw_tables,
 }

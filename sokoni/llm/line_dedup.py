@@ -8,9 +8,10 @@ passage is cut alike wherever it stands, and text inserted before it moves no la
 Chunks hold about ten words, and most passages of 50 words or more have whole chunks in them.
 
 A chunk of fewer than ``min_chars`` characters is joined with those after it until it has as many.
-Of each such unit that occurs again anywhere, the first copy stays (smallest doc_id, then place in
-the text) and the others go.  From there each match is followed word by word in both directions
-while the text agrees with that around the first copy, so whole passages go, and documents that an
+Hashes of these units are counted first, and only units that occur again anywhere are looked at further.
+The first copy stays (smallest doc_id, then place in the text).  Others that follow each other in both texts
+make one run, which goes if it is equal to the first text's run character by character.
+From there the match is followed word by word in both directions while the texts agree, so whole passages go, and documents that an
 earlier one holds in full leave nothing behind.
 
 Passages without a repeated unit stay.  A NULL text stays NULL and is never a copy.  Repeated rows are one document.
@@ -47,14 +48,16 @@ def line_chunks(text: Column) -> Column:
         es, lambda e, k: let(F.coalesce(F.get(es, k - 1), F.lit(0)), lambda start: F.array_join(F.slice(lines, start + 1, e - start), "")))))
 
 
-def unit_sizes(chunks: Column, min_chars: int) -> Column:
-    """How many chunks from each one on have ``min_chars`` characters; 0 if the text ends before."""
-    def count(i: Column) -> Column:
-        start = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("n"))
-        return F.aggregate(F.slice(chunks, i + 1, min_chars), start, lambda a, x: F.when(a["chars"] >= min_chars, a).otherwise(
-            F.struct((a["chars"] + F.length(x)).alias("chars"), (a["n"] + 1).alias("n"))), lambda a: F.when(a["chars"] >= min_chars, a["n"]).otherwise(0))
+def unit_size(chunks: Column, min_chars: int) -> Column:
+    """How many of the first ``chunks`` have ``min_chars`` characters together; 0 if all have fewer."""
+    start = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("n"))
+    return F.aggregate(chunks, start, lambda a, x: F.when(a["chars"] >= min_chars, a).otherwise(
+        F.struct((a["chars"] + F.length(x)).alias("chars"), (a["n"] + 1).alias("n"))), lambda a: F.when(a["chars"] >= min_chars, a["n"]).otherwise(0))
+
 
-    return F.transform(chunks, lambda x, i: F.when(F.length(x) >= min_chars, 1).otherwise(count(i)))
+def unit_sizes(chunks: Column, min_chars: int) -> Column:
+    """For each chunk, how many from it on have ``min_chars`` characters; 0 if the text ends before."""
+    return F.transform(chunks, lambda x, i: F.when(F.length(x) >= min_chars, 1).otherwise(unit_size(F.slice(chunks, i + 1, min_chars), min_chars)))
 
 
 def joined(chunks: Column, start: Column, n: Column) -> Column:
@@ -81,66 +84,77 @@ def agreeing_chars(text: Column, other: Column, backwards: bool = False) -> Colu
 
 def without_runs(chunks: Column, runs: Column) -> Column:
     """The text without ``runs`` of chunks and the words beside them that agree with their first copies' surroundings."""
-    def rest(k: Column) -> Column:
-        start = F.coalesce(F.get(runs, k - 1)["end"], F.lit(0))
-        gap = joined(chunks, start, F.coalesce(F.get(runs, k)["start"], F.size(chunks)) - start)
-        return let(gap, lambda g: let(
-            F.struct(agreeing_chars(g, F.get(runs, k - 1)["after"]).alias("front"), agreeing_chars(g, F.get(runs, k)["before"], True).alias("back")),
-            lambda cut: F.substring(g, cut["front"] + 1, F.greatest(F.lit(0), F.length(g) - cut["front"] - cut["back"]))))
+    # Runs are in order of their start, but an earlier one may reach further.
+    ends = F.transform(runs, lambda r, k: F.array_max(F.transform(F.slice(runs, 1, k + 1), lambda x: x["end"])))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), rest), "")
+    def rest(ends: Column) -> Column:
+        def gap(k: Column) -> Column:
+            start = F.coalesce(F.get(ends, k - 1), F.lit(0))
+            between = joined(chunks, start, F.greatest(F.lit(0), F.coalesce(F.get(runs, k)["start"], F.size(chunks)) - start))
+            return let(between, lambda g: let(
+                F.struct(agreeing_chars(g, F.get(runs, k - 1)["after"]).alias("front"), agreeing_chars(g, F.get(runs, k)["before"], True).alias("back")),
+                lambda cut: F.substring(g, cut["front"] + 1, F.greatest(F.lit(0), F.length(g) - cut["front"] - cut["back"]))))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), gap), "")
+
+    return let(ends, rest)
 
 
 def line_breaks(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
 
 
-def repeated_runs(texts: DataFrame) -> DataFrame:
-    """key and runs (start, end, before, after) of the texts' chunks that are later copies.
+def repeated_runs(texts: DataFrame, min_chars: int) -> DataFrame:
+    """copy_id and runs (start, end, body, before, after) of the texts' chunks that are later copies.
 
-    before and after are the text around the first copy, as far as a match can reach without another repeated unit.
+    body is the first copy's text; before and after are the text around it, as far as a match can reach without another repeated unit.
     """
-    units = texts.select("doc_id", "key", "chunks", F.posexplode("sizes").alias("place", "n")).where("n > 0")
-    marks = staged(units.select("doc_id", "key", "place", (F.col("place") + F.col("n")).alias("end"), F.unhex(F.md5(
-        joined(F.col("chunks"), F.col("place"), F.col("n")))).alias("mark")), "line_dedup")
-    firsts = staged(marks.groupBy("mark").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "place", "end")).alias("first")).where(
-        "n > 1").select("mark", F.col("first.key").alias("first_key"), F.col("first.place").alias("first_place"), F.col("first.end").alias("first_end")), "line_dedup")
-
-    # Units that overlap or touch make one run.
-    copies = marks.join(firsts.select("mark", "first_key", "first_place"), "mark").where("key != first_key OR place != first_place").select(
-        "key", "place", "end", "mark").distinct()
-    order = Window.partitionBy("key").orderBy("place")
-    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    copies = copies.withColumn("opens", F.coalesce(F.col("place") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("opens").over(order))
-    runs = copies.groupBy("key", "run").agg(F.min("place").alias("start"), F.max("end").alias("end"), F.min_by("mark", "place").alias("first_mark"),
-                                            F.max_by("mark", "end").alias("last_mark"))
+    units = texts.select("id", "doc_id", "chunks", F.posexplode("sizes").alias("place", "n")).where("n > 0").select(
+        "id", "doc_id", "place", "n", F.xxhash64(joined(F.col("chunks"), F.col("place"), F.col("n"))).alias("mark"))
+    again = units.groupBy("mark").agg(F.count("*").alias("copies")).where("copies > 1").select("mark")
+    again = staged(units.join(again, "mark"), "line_dedup")
+    firsts = again.groupBy("mark").agg(F.min(F.struct("doc_id", "id", "place")).alias("first"))
+
+    # Copies that follow each other, or overlap, as their first copies do make one run.  A repeated row is no copy.
+    copies = again.join(firsts, "mark").where((F.col("place") != F.col("first.place")) | ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select(
+        "id", "place", (F.col("place") + F.col("n")).alias("end"), F.col("first.id").alias("first_id"), (F.col("first.place") - F.col("place")).alias("shift"))
+    order = Window.partitionBy("id", "first_id", "shift").orderBy("place")
+    opens = F.coalesce(F.col("place") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    runs = copies.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(order)).groupBy("id", "first_id", "shift", "run").agg(
+        F.min("place").alias("start"), F.max("end").alias("end"))
 
     # A chunk's end depends on up to three lines before it and one after it, and chunks have two lines or more.
-    asked = firsts.groupBy("first_key").agg(F.collect_list(F.struct("mark", "first_place", "first_end")).alias("asked"))
-    around = texts.select("key", "chunks", "sizes").join(asked, F.col("key") == F.col("first_key")).select("chunks", "sizes", F.inline("asked"))
-    start = F.greatest(F.lit(0), F.col("first_place") - 3)
-    following = F.get("sizes", F.col("first_end"))
-    around = staged(around.select(
-        "mark", joined(F.col("chunks"), start, F.col("first_place") - start).alias("before"),
-        joined(F.col("chunks"), F.col("first_end"), F.when(following > 0, following + 2).otherwise(F.size("chunks"))).alias("after")
-    ).dropDuplicates(["mark"]), "line_dedup")
-    runs = runs.join(around.select(F.col("mark").alias("first_mark"), "before"), "first_mark").join(
-        around.select(F.col("mark").alias("last_mark"), "after"), "last_mark")
-    return staged(runs.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "before", "after"))).alias("runs")), "line_dedup")
-
-
-def remove_repeated_chunks(docs: DataFrame, min_chars: int = 40) -> DataFrame:
-    """``docs`` with the repeated passages taken out of text; removed_lines and removed_chars count what went."""
-    others = [c for c in docs.columns if c not in ("text", "removed_lines", "removed_chars")]
-    texts = docs.select(F.struct(*others).alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("key"), line_chunks(F.col("text")).alias("chunks"))
-    texts = staged(texts.withColumn("sizes", unit_sizes(F.col("chunks"), min_chars)), "line_dedup")
-    runs = repeated_runs(texts).withColumnRenamed("key", "copy_key")
-    found = texts.join(runs.hint("merge"), F.col("key") == F.col("copy_key"), "left").select(
-        "row", F.array_join("chunks", "").alias("text"), F.when(F.col("runs").isNotNull(), without_runs(F.col("chunks"), F.col("runs"))).alias("rest"))
+    chunks, start, end = F.col("chunks"), F.col("start") + F.col("shift"), F.col("end") + F.col("shift")
+    before = F.greatest(F.lit(0), start - 3)
+    following = let(F.slice(chunks, end + 1, min_chars), lambda next: let(unit_size(next, min_chars), lambda n: F.array_join(
+        F.slice(next, 1, F.when(n > 0, n + 2).otherwise(F.size(next))), "")))
+    found = runs.select(F.col("id").alias("copy_id"), "first_id", "shift", "start", "end").join(dealt(texts), F.col("first_id") == F.col("id"))
+    run = F.struct("start", "end", joined(chunks, start, end - start).alias("body"), joined(chunks, before, start - before).alias("before"),
+                   following.alias("after"))
+    return found.select("copy_id", run.alias("run")).groupBy("copy_id").agg(F.array_sort(F.collect_list("run")).alias("runs"))
+
+
+def dealt(texts: DataFrame) -> DataFrame:
+    """The chunks by id.  Two joins read them in this form, so that Spark shuffles them once."""
+    return texts.where("id IS NOT NULL").select("id", "chunks")
+
+
+def remove_repeated_chunks(docs: DataFrame, min_chars: int = 40, counts: bool = True) -> DataFrame:
+    """``docs`` with the repeated passages taken out of text, in the same columns.
+
+    With ``counts``, removed_lines and removed_chars say what went; they take the place of columns of these names.
+    """
+    row = F.struct(*(F.lit(None).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    texts = docs.select(row.alias("row"), "doc_id", line_chunks(F.col("text")).alias("chunks"))
+    texts = staged(texts.select("*", unit_sizes(F.col("chunks"), min_chars).alias("sizes"), F.monotonically_increasing_id().alias("id")), "line_dedup")
+    runs = repeated_runs(texts, min_chars)
+    equal = F.filter("runs", lambda r: joined(F.col("chunks"), r["start"], r["end"] - r["start"]) == r["body"])
+    found = dealt(texts).join(runs.hint("merge"), F.col("id") == F.col("copy_id"), "left").select(
+        "id", F.array_join("chunks", "").alias("text"), F.when(F.col("runs").isNotNull(), without_runs(F.col("chunks"), equal)).alias("rest"))
     # A text whose last lines went ends without a line break, as it did before.
     left = F.when(F.endswith("text", F.lit("\n")), F.col("rest")).otherwise(F.regexp_replace("rest", r"\n\z", ""))
-    found = found.withColumn("left", F.coalesce(left, F.col("text")))
+    found = found.withColumn("left", F.coalesce(left, F.col("text"))).join(texts.where("id IS NOT NULL").select("id", "row"), "id")
+    removed = {"removed_lines": line_breaks(F.col("text")) - line_breaks(F.col("left")), "removed_chars": F.length("text") - F.length("left")} if counts else {}
     return found.select(
-        *(F.col("row")[c].alias(c) for c in others), F.col("left").alias("text"),
-        F.coalesce(line_breaks(F.col("text")) - line_breaks(F.col("left")), F.lit(0)).cast("long").alias("removed_lines"),
-        F.coalesce(F.length("text") - F.length("left"), F.lit(0)).cast("long").alias("removed_chars"))
+        *(F.col("left").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in removed),
+        *(F.coalesce(n, F.lit(0)).cast("long").alias(c) for c, n in removed.items()))

@@ -14,6 +14,7 @@ Plain counts of words, symbols and repetition reject a document before the field
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -79,21 +80,24 @@ def fit(features: list[np.ndarray], labels: list[np.ndarray], rounds: int = 150,
     return LineField(w, t)
 
 
-def train(labelled: DataFrame, documents: int = 2000, lines: int = 60) -> LineField:
-    """Fit the field on ``labelled`` (doc_id, text, quality 0 or 1).
+def train(docs: DataFrame, labels: DataFrame, documents: int = 2000, piece: int = 60) -> LineField:
+    """Fit the field on ``docs`` (doc_id, text) with ``labels`` (doc_id, quality 0 or 1).
 
-    About ``documents`` rows are used, chosen by a hash of doc_id, with up to ``lines`` lines each.
-    Without rows of both kinds every line is content.
+    At most ``documents`` labels are used, half of each kind, chosen by a hash of doc_id, and only their texts are fetched.
+    All lines of these texts count; long texts are learned in pieces of ``piece`` neighbouring lines.  Without texts of both
+    kinds every line is content.
     """
-    labelled = labelled.where("text IS NOT NULL AND quality IS NOT NULL")
-    n = {r["quality"]: r["n"] for r in labelled.groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    if not n.get(0) or not n.get(1):
-        return LineField(np.array([1.0, *[0.0] * 6]), np.zeros((2, 2)))
-    chance = F.when(F.col("quality") == 0, documents / 2 / n[0]).otherwise(documents / 2 / n[1])
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < chance * (1 << 20)).select(
-        "doc_id", F.slice(F.split("text", "\n"), 1, lines).alias("lines"), "quality").orderBy("doc_id", "quality").collect()
-    found = [(line_features(text_lines("\n".join(r["lines"]))), r["quality"]) for r in sample]
-    features, quality = [f for f, _ in found if len(f)], [q for f, q in found if len(f)]
+    labels = labels.where("doc_id IS NOT NULL")
+    sample = reduce(DataFrame.union, (labels.where(F.col("quality") == q).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents // 2)
+                                      for q in (0, 1)))
+    # The sample has at most ``documents`` rows.
+    found = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").orderBy("doc_id", "quality", "text").collect()
+    features, quality = [], []
+    for row in found:
+        lines = text_lines(row["text"])
+        for at in range(0, len(lines), piece):
+            features.append(line_features(lines[at:at + piece]))
+            quality.append(row["quality"])
     if len(set(quality)) < 2:
         return LineField(np.array([1.0, *[0.0] * 6]), np.zeros((2, 2)))
     first = fit([row[None] for f in features for row in f], [np.array([q]) for f, q in zip(features, quality) for _ in f], 80)

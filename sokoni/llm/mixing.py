@@ -146,9 +146,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The mix itself: ``docs``' columns, documents repeated as drawn, shard by shard in random order."""
-    drawn = mix_sources(docs, **how).drawn.withColumnRenamed("key", "_drawn").withColumnsRenamed({"copy": "_copy", "shard": "_shard"})
-    return (docs.withColumn("_key", row_key()).join(drawn, F.col("_key") == F.col("_drawn"))
-            .repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("_key", "_copy")).select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+    return rows.join(mix_sources(docs, **how).drawn, "key").repartition("shard").sortWithinPartitions(
+        "shard", F.xxhash64("key", "copy")).select("row.*")
 
 
 def mix_report(docs: DataFrame, **how) -> DataFrame:

@@ -171,7 +171,8 @@ def keep_one_per_class(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Repeated rows are reduced to one as well.  All columns are kept.
     """
     kept = near_duplicates(docs, similarity).where("first_in_class").select(
-        F.col("doc_id").alias("_kept_id"), F.col("key").alias("_kept_key")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return (keyed.join(kept, (F.col("_key") == F.col("_kept_key")) & F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-            .dropDuplicates(["_key", "doc_id"]).select(*docs.columns))
+        F.col("doc_id").alias("kept_id"), F.col("key").alias("kept_key")).distinct()
+    # In one column, the rows' own names can't clash with those used here.
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
+    return (keyed.join(kept, (F.col("key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .dropDuplicates(["key", "doc_id"]).select("row.*"))

@@ -62,7 +62,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and line counts of each document and whether it is kept."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    return line_quality.judge_lines(docs, line_quality.train(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return line_quality.judge_lines(docs, line_quality.train(docs, labels))
 
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:

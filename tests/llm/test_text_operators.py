@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import identify_languages
+from corpus_pipeline import drop_near_duplicates, identify_languages, mix, remove_repeated_lines
 from sokoni.llm import language, line_quality
 from sokoni.llm.chat import conversation_digests, escape, format_conversations, unescape
 from sokoni.llm.fingerprints import changed_paragraphs, fingerprint, likeness, phrases
@@ -147,7 +147,8 @@ def test_line_counts_and_verdicts(spark):
     good = [". ".join(words(i, 9) for _ in range(3)) + "." for i in range(60)]
     bad = [" | ".join(words(i, 20).upper().split()) + "!!" for i in range(60)]
     docs = [("\n".join(good[i:i + 6]), 1) for i in range(50)] + [("\n".join(bad[i:i + 6]), 0) for i in range(50)]
-    field = line_quality.train(spark.createDataFrame([(i, t, q) for i, (t, q) in enumerate(docs)], "doc_id long, text string, quality int"))
+    labelled = spark.createDataFrame([(i, t, q) for i, (t, q) in enumerate(docs)], "doc_id long, text string, quality int")
+    field = line_quality.train(labelled.drop("quality"), labelled.drop("text"))
     texts = ["\n".join(words(i, 12).capitalize() + "." for i in range(90, 97)), "\n".join(bad[50:58]), "a b c d a b c e\n \na b\na b", *ODD]
     found = {r["doc_id"]: r for r in line_quality.judge_lines(table(spark, texts), field).collect()}
     assert found[0]["kept"] and not found[1]["kept"] and not found[1]["base_failed"]
@@ -212,3 +213,15 @@ def test_documents_held_in_full_leave_nothing(spark):
     found = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(table(spark, [*sources, *held, short_lines, short_lines])).collect()}
     assert [found[i] for i in range(30)] == sources and found[60] == short_lines
     assert not any(found[i] for i in (*range(30, 60), 61))
+
+
+def test_stages_keep_all_other_columns(spark):
+    names = "_key", "key", "row", "score", "removed_lines", "lang_pred", "shard", "copy", "id", "chunks"
+    texts = [prose(i, 60 + i) for i in range(12)] + [prose(3, 63), None, ""]
+    rows = [(i, t, "en", "s", 0, *(f"{i}.{c}" for c in names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{c} string" for c in names))
+    for stage in (identify_languages, remove_repeated_lines, drop_near_duplicates, mix):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        kept = found.collect()
+        assert kept and all(r[c] == f"{r['doc_id']}.{c}" for r in kept for c in names)

@@ -23,13 +23,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     If no document has a label to learn from, the others stay with an unknown language.
     """
-    found = language.identify(docs, language.train(docs))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = language.identify(docs.select(F.struct("*").alias("row"), "text"), language.train(docs))
+    return found.where((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(
+        *(F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that an earlier document holds out of the texts."""
-    return remove_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return remove_repeated_chunks(docs, counts=False).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -84,20 +84,14 @@ def agreeing_chars(text: Column, other: Column, backwards: bool = False) -> Colu
 
 def without_runs(chunks: Column, runs: Column) -> Column:
     """The text without ``runs`` of chunks and the words beside them that agree with their first copies' surroundings."""
-    # Runs are in order of their start, but an earlier one may reach further.
-    ends = F.transform(runs, lambda r, k: F.array_max(F.transform(F.slice(runs, 1, k + 1), lambda x: x["end"])))
+    def rest(k: Column) -> Column:
+        start = F.coalesce(F.get(runs, k - 1)["end"], F.lit(0))
+        gap = joined(chunks, start, F.coalesce(F.get(runs, k)["start"], F.size(chunks)) - start)
+        return let(gap, lambda g: F.when(g == "", "").otherwise(let(
+            F.struct(agreeing_chars(g, F.get(runs, k - 1)["after"]).alias("front"), agreeing_chars(g, F.get(runs, k)["before"], True).alias("back")),
+            lambda cut: F.substring(g, cut["front"] + 1, F.greatest(F.lit(0), F.length(g) - cut["front"] - cut["back"])))))
 
-    def rest(ends: Column) -> Column:
-        def gap(k: Column) -> Column:
-            start = F.coalesce(F.get(ends, k - 1), F.lit(0))
-            between = joined(chunks, start, F.greatest(F.lit(0), F.coalesce(F.get(runs, k)["start"], F.size(chunks)) - start))
-            return let(between, lambda g: let(
-                F.struct(agreeing_chars(g, F.get(runs, k - 1)["after"]).alias("front"), agreeing_chars(g, F.get(runs, k)["before"], True).alias("back")),
-                lambda cut: F.substring(g, cut["front"] + 1, F.greatest(F.lit(0), F.length(g) - cut["front"] - cut["back"]))))
-
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), gap), "")
-
-    return let(ends, rest)
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), rest), "")
 
 
 def line_breaks(text: Column) -> Column:
@@ -117,11 +111,14 @@ def repeated_runs(texts: DataFrame, min_chars: int) -> DataFrame:
 
     # Copies that follow each other, or overlap, as their first copies do make one run.  A repeated row is no copy.
     copies = again.join(firsts, "mark").where((F.col("place") != F.col("first.place")) | ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select(
-        "id", "place", (F.col("place") + F.col("n")).alias("end"), F.col("first.id").alias("first_id"), (F.col("first.place") - F.col("place")).alias("shift"))
+        "id", "place", (F.col("place") + F.col("n")).alias("end"), F.col("first.id").alias("first_id"), (F.col("first.place") - F.col("place")).alias("shift")).repartition("id")
     order = Window.partitionBy("id", "first_id", "shift").orderBy("place")
     opens = F.coalesce(F.col("place") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     runs = copies.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(order)).groupBy("id", "first_id", "shift", "run").agg(
         F.min("place").alias("start"), F.max("end").alias("end"))
+    # What an earlier run of the same text covers already is left to that run.
+    reached = F.max("end").over(Window.partitionBy("id").orderBy("start", F.desc("end"), "first_id", "shift").rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("start", F.greatest("start", reached)).where("start < end")
 
     # A chunk's end depends on up to three lines before it and one after it, and chunks have two lines or more.
     chunks, start, end = F.col("chunks"), F.col("start") + F.col("shift"), F.col("end") + F.col("shift")
@@ -146,11 +143,11 @@ def remove_repeated_chunks(docs: DataFrame, min_chars: int = 40, counts: bool =
     """
     row = F.struct(*(F.lit(None).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns))
     texts = docs.select(row.alias("row"), "doc_id", line_chunks(F.col("text")).alias("chunks"))
-    texts = staged(texts.select("*", unit_sizes(F.col("chunks"), min_chars).alias("sizes"), F.monotonically_increasing_id().alias("id")), "line_dedup")
+    texts = staged(texts.select("*", unit_sizes(F.col("chunks"), min_chars).alias("sizes"), F.monotonically_increasing_id().alias("id")), "line_dedup", compression="zstd")
     runs = repeated_runs(texts, min_chars)
     equal = F.filter("runs", lambda r: joined(F.col("chunks"), r["start"], r["end"] - r["start"]) == r["body"])
     found = dealt(texts).join(runs.hint("merge"), F.col("id") == F.col("copy_id"), "left").select(
-        "id", F.array_join("chunks", "").alias("text"), F.when(F.col("runs").isNotNull(), without_runs(F.col("chunks"), equal)).alias("rest"))
+        "id", F.array_join("chunks", "").alias("text"), F.when(F.col("runs").isNotNull(), let(equal, lambda runs: without_runs(F.col("chunks"), runs))).alias("rest"))
     # A text whose last lines went ends without a line break, as it did before.
     left = F.when(F.endswith("text", F.lit("\n")), F.col("rest")).otherwise(F.regexp_replace("rest", r"\n\z", ""))
     found = found.withColumn("left", F.coalesce(left, F.col("text"))).join(texts.where("id IS NOT NULL").select("id", "row"), "id")

@@ -28,10 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("raw_root")
     parser.add_argument("warehouse", nargs="?")
     parser.add_argument("--as-of", default=None)
-    parser.add_argument("--max-age-hours", type=float, help="needed for source_contract_check")
+    parser.add_argument("--max-age-hours", type=float, help="one age limit for all sources instead of their own")
     args = parser.parse_args(argv)
-    if args.job == "source_contract_check" and args.max_age_hours is None:
-        parser.error("source_contract_check needs --max-age-hours")
     spark = configure(SparkSession.builder.appName(f"sokoni-{args.job}").getOrCreate())
     m = Models(spark, args.raw_root)
     try:

@@ -514,10 +514,19 @@ EVENT_COLUMNS: dict[str, str] = {
 }
 
 
+# How old the latest event may be.
+MAX_AGE_HOURS: dict[str, float] = {name: 6.0 if name == "inventory_snapshots" else 24.0 for name in EVENT_COLUMNS}
+
+
 def source_contract_row(name: str, df: DataFrame, declared: T.StructType, as_of: Column,
-                        max_age_hours: float) -> DataFrame:
+                        max_age_hours: float | None = None) -> DataFrame:
     """One contract row for a raw table: missing and mistyped columns (from
-    its schema), NULL keys and the latest event time (one aggregate)."""
+    its schema), NULL keys and the latest event time (one aggregate).
+
+    ``max_age_hours`` is by default the source's own limit.  A stock count by date
+    holds until the end of its day, so its age counts from there.
+    """
+    max_age_hours = MAX_AGE_HOURS.get(name, 24.0) if max_age_hours is None else max_age_hours
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = sorted(f.name for f in declared.fields if f.name not in present)
     wrong = sorted(f.name for f in declared.fields if f.name in present and present[f.name] != f.dataType)
@@ -528,7 +537,8 @@ def source_contract_row(name: str, df: DataFrame, declared: T.StructType, as_of:
     agg = df.agg(null_keys.cast("bigint").alias("null_key_rows"), latest.alias("latest_at"))
     since = as_of - F.make_interval(hours=F.lit(int(max_age_hours)),
                                     secs=F.lit(float(max_age_hours - int(max_age_hours)) * 3600.0))
-    fresh = F.col("latest_at") >= since
+    by_day = event in present and isinstance(present[event], T.DateType)
+    fresh = F.col("latest_at") + F.make_interval(hours=F.lit(24 if by_day else 0)) >= since
     broken = (F.lit(bool(missing or wrong)) | (F.col("null_key_rows") > 0) | ~F.coalesce(fresh, F.lit(True)))
     return agg.select(
         F.lit(name).alias("table_name"),

@@ -2,9 +2,9 @@
 loads, the daily build, date-range backfill, keyed upsert, incremental
 inventory append and the gated publication of daily metrics.
 
-Every write goes through ``sokoni.sources.tables``: data lands in a new
-folder and becomes visible in one commit, so a stopped job leaves the
-previous table in force and a rerun gives the same result.  Jobs that are
+Every write goes through ``sokoni.sources.published``: Spark swaps in new
+files when a job commits, so a stopped job leaves the previous table in force
+and a rerun gives the same result.  Jobs that are
 given no destination write under a fresh folder inside the session's
 shared checkpoint folder.
 """
@@ -27,17 +27,17 @@ from sokoni.operators import staging as S
 from sokoni.plans.models import Models
 from sokoni.session import new_run_dir
 from sokoni.sources import sheets as SH
-from sokoni.sources.tables import (
+from sokoni.sources.published import (
     Layout,
     StagedWrite,
-    latest_snapshot,
+    append_table,
     month_layout,
     read_partitions,
     read_table,
     replace_partitions,
     replace_table,
     stage_table,
-    append_table,
+    table_exists,
 )
 
 # Physical layout of the published tables: large facts by calendar month
@@ -161,7 +161,7 @@ def load_sheet_tab(sheet_rows: DataFrame, tab: str, dest: str) -> DataFrame:
     rows = SH.ingest_sheet_tab(sheet_rows, tab)
     spark = sheet_rows.sparkSession
     if rows.isEmpty():
-        return read_table(spark, dest) if latest_snapshot(spark, dest) is not None else rows
+        return read_table(spark, dest) if table_exists(spark, dest) else rows
     return replace_table(rows, dest)
 
 
@@ -237,10 +237,10 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
 # --------------------------------------------------------------- backfill
 
 def months_between(start: dt.date, end: dt.date) -> list[str]:
-    """Calendar months (``yyyy-MM``) overlapping ``[start, end]``."""
+    """Partition keys of the calendar months overlapping ``[start, end]``."""
     out, y, mth = [], start.year, start.month
     while (y, mth) <= (end.year, end.month):
-        out.append(f"{y:04d}-{mth:02d}")
+        out.append(f"{y:04d}M{mth:02d}")
         y, mth = (y + 1, 1) if mth == 12 else (y, mth + 1)
     return out
 
@@ -267,10 +267,9 @@ def backfill_range(fresh: DataFrame, path: str, date_col: str, start: dt.date |
     layout = month_layout(date_col)
     keys = months_between(start_d, end_d)
     in_range = F.col(date_col).cast("date").between(F.lit(start_d), F.lit(end_d))
-    base = latest_snapshot(spark, path)
-    touched = read_partitions(spark, path, keys, base) if base else spark.createDataFrame([], fresh.schema)
+    touched = read_partitions(spark, path, keys) if table_exists(spark, path) else spark.createDataFrame([], fresh.schema)
     keep = touched.filter(~in_range)
-    return replace_partitions(keep.unionByName(fresh.filter(in_range).select(*touched.columns)), path, layout, keys, base)
+    return replace_partitions(keep.unionByName(fresh.filter(in_range).select(*touched.columns)), path, layout, keys)
 
 
 def backfill_fct_orders(spark: SparkSession, root: str, table: str, start: dt.date | str,
@@ -313,17 +312,17 @@ def upsert_fct_orders(spark: SparkSession, root: str, table: str, batch: DataFra
     orders = order_rows_by_id(S.stg_orders(raw_batch))
     fresh = M.fct_orders(I.int_order_totals(orders, lines_of(m.stg_order_items(), orders)))
     layout = TABLE_LAYOUTS["fct_orders"]
-    base = latest_snapshot(spark, table)
-    stored = read_table(spark, table) if base else spark.createDataFrame([], fresh.schema)
+    exists = table_exists(spark, table)
+    stored = read_table(spark, table) if exists else spark.createDataFrame([], fresh.schema)
     ids = orders.select("order_id")
     replaced = stored.join(ids, "order_id", "left_semi")
     touched = (fresh.select(layout.expr.alias("k")).union(replaced.select(layout.expr.alias("k")))
                .distinct())
     # The touched months: a handful of partition keys, bounded by the calendar.
     keys = [r["k"] for r in touched.collect()]
-    in_months = read_partitions(spark, table, keys, base) if base else stored
+    in_months = read_partitions(spark, table, keys) if exists else stored
     kept = in_months.join(ids, "order_id", "left_anti")
-    return replace_partitions(kept.unionByName(fresh.select(*stored.columns)), table, layout, keys, base)
+    return replace_partitions(kept.unionByName(fresh.select(*stored.columns)), table, layout, keys)
 
 
 # ------------------------------------------------------- inventory append
@@ -333,11 +332,11 @@ def append_inventory_movements(spark: SparkSession, table: str, snapshots: DataF
     the latest stored date, carrying each product and warehouse's last
     stored quantity across the boundary.
 
-    Stored rows are never rewritten; the new rows are added as one commit.
+    Stored rows are never rewritten; the new rows are added in files of their own.
     Returns the whole stored table after the append.
     """
     staged_snaps = S.stg_inventory_snapshots(snapshots)
-    if latest_snapshot(spark, table) is None:
+    if not table_exists(spark, table):
         return append_table(I.int_inventory_movements(staged_snaps), table)
     stored = read_table(spark, table)
     latest = stored.agg(F.max("snapshot_date")).scalar()

@@ -481,7 +481,7 @@ class Models:
         return Q.model_test_suite(self.spark, self.all_model_frames())
 
     def source_contract_check(self, as_of: dt.datetime | str | Column | None = None,
-                              *, max_age_hours: float) -> DataFrame:
+                              *, max_age_hours: float | None = None) -> DataFrame:
         as_of_ts = MT.as_timestamp(as_of)
         rows = [Q.source_contract_row(name, self.raw.table(name), RAW_SCHEMAS[name], as_of_ts, max_age_hours)
                 for name in RAW_EXPORTS]
@@ -649,7 +649,6 @@ def mon_build_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_contract_check(spark: SparkSession, root: str) -> DataFrame:
-    """Source contracts, with freshness judged 48 hours back from the
-    latest order."""
+    """Source contracts, with freshness judged from the latest order."""
     m = Models(spark, root)
-    return m.source_contract_check(m.latest_order_time(), max_age_hours=48.0)
+    return m.source_contract_check(m.latest_order_time())

@@ -1,6 +1,6 @@
--- Source contracts of the nine exports, freshness judged 48 hours back from the
--- latest order; these exports carry every declared column with its declared type.
-WITH a AS (SELECT max(timezone('UTC', order_timestamp)) - INTERVAL 48 HOUR AS since FROM shop_orders),
+-- Source contracts of the nine exports, freshness judged from the latest order: 24 hours, and
+-- for stock counts 6 hours after the end of their day; these exports carry every declared column with its declared type.
+WITH a AS (SELECT max(timezone('UTC', order_timestamp)) AS as_of FROM shop_orders),
 r AS (
   SELECT 'suppliers' AS table_name, count_if(supplier_id IS NULL)::BIGINT AS null_key_rows, NULL::TIMESTAMP AS latest_at FROM suppliers
   UNION ALL
@@ -18,8 +18,8 @@ r AS (
   UNION ALL
   SELECT 'inventory_snapshots' AS table_name, count_if(snapshot_date IS NULL)::BIGINT AS null_key_rows, max(snapshot_date)::TIMESTAMP AS latest_at FROM inventory_snapshots
   UNION ALL
-  SELECT 'supplier_orders' AS table_name, count_if(supplier_order_id IS NULL)::BIGINT AS null_key_rows, max(timezone('UTC', ordered_at)) AS latest_at FROM supplier_orders)
-SELECT table_name, []::VARCHAR[] AS missing_columns, []::VARCHAR[] AS wrong_type_columns, null_key_rows, latest_at,
-       latest_at >= (SELECT since FROM a) AS fresh,
-       CASE WHEN null_key_rows > 0 OR NOT coalesce(latest_at >= (SELECT since FROM a), true) THEN 'fail' ELSE 'pass' END AS status
-FROM r
+  SELECT 'supplier_orders' AS table_name, count_if(supplier_order_id IS NULL)::BIGINT AS null_key_rows, max(timezone('UTC', ordered_at)) AS latest_at FROM supplier_orders),
+f AS (SELECT *, latest_at + CASE table_name WHEN 'inventory_snapshots' THEN INTERVAL 30 HOUR ELSE INTERVAL 24 HOUR END >= (SELECT as_of FROM a) AS fresh FROM r)
+SELECT table_name, []::VARCHAR[] AS missing_columns, []::VARCHAR[] AS wrong_type_columns, null_key_rows, latest_at, fresh,
+       CASE WHEN null_key_rows > 0 OR NOT coalesce(fresh, true) THEN 'fail' ELSE 'pass' END AS status
+FROM f

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from sokoni.schemas import RAW_EXPORTS, RAW_SCHEMAS
-from sokoni.sources.tables import read_table, replace_table
+from sokoni.sources.published import read_table, replace_table
 
 # File and report name of each export; the order system calls its orders "orders".
 EXPORT_FILE_NAMES: dict[str, str] = {name: ("orders" if name == "shop_orders" else name) for name in RAW_EXPORTS}
@@ -58,10 +58,10 @@ LOAD_REPORT_SCHEMA = T.StructType([
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   multi_line: bool = False) -> DataFrame:
+                   multi_line: bool = True) -> DataFrame:
     """Read a headered CSV export: with ``schema`` strictly typed, without it
-    with inferred types.  ``multi_line`` allows line breaks inside quotes, at
-    the price of one task per file."""
+    with inferred types.  Values may hold line breaks, so one task reads a file; without
+    ``multi_line`` large files are split, which only files without such values allow."""
     reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
     if schema is not None:
         reader = reader.schema(schema)
@@ -81,7 +81,7 @@ def csv_path(src: str, name: str) -> str:
 
 
 def load_raw_tables(spark: SparkSession, src: str, dest: str,
-                    tables: Sequence[str] = RAW_EXPORTS, multi_line: bool = False) -> DataFrame:
+                    tables: Sequence[str] = RAW_EXPORTS, multi_line: bool = True) -> DataFrame:
     """Load each export from ``src`` into ``dest/<table>``, in order.
 
     A missing file is skipped; the first table that fails to parse stops

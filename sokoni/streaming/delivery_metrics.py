@@ -21,7 +21,7 @@ from sokoni.operators.intermediate import int_delivery_times
 from sokoni.operators.metrics import COMPLETED_DELIVERY
 from sokoni.operators.staging import stg_deliveries
 from sokoni.schemas import RAW_SCHEMAS
-from sokoni.sources.tables import read_table, replace_table
+from sokoni.sources.published import read_table, replace_table
 
 
 def delivery_metrics_stream(deliveries: DataFrame) -> DataFrame:

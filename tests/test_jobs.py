@@ -17,7 +17,7 @@ from sokoni.operators.staging import stg_inventory_snapshots
 from sokoni.plans import jobs
 from sokoni.plans.models import Models
 from sokoni.schemas import RAW_SCHEMAS, SHEET_ROWS_SCHEMA
-from sokoni.sources.tables import read_table, replace_table
+from sokoni.sources.published import read_table, replace_table
 
 
 def fresh_dir() -> str:
@@ -45,11 +45,12 @@ def test_backfill_replaces_only_the_range(spark, sf0001):
     assert same(out.filter(~in_range | F.col("order_date").isNull()),
                 stale.filter(~in_range | F.col("order_date").isNull()))
     assert out.filter(F.col("order_id") == "ORD-GHOST").isEmpty()
+    once = out.collect()
     again = jobs.backfill_fct_orders(spark, sf0001, table, start, end)
-    assert same(out, again)
+    assert sorted(map(str, once)) == sorted(map(str, again.collect()))
     with pytest.raises(ValueError):
         jobs.backfill_fct_orders(spark, sf0001, table, end, start)
-    assert same(read_table(spark, table), out)
+    assert same(read_table(spark, table), again)
 
 
 def test_upsert_updates_inserts_and_keeps(spark, sf0001):
@@ -64,7 +65,8 @@ def test_upsert_updates_inserts_and_keeps(spark, sf0001):
     assert set(got) == set(ids)
     assert got[ids[1]] == "returned" and got[ids[2]] == "returned"
     assert got[ids[0]] == raw.filter(F.col("order_id") == ids[0]).first()["order_status"]
-    assert same(out, jobs.upsert_fct_orders(spark, sf0001, table, changed))
+    once = out.collect()
+    assert sorted(map(str, once)) == sorted(map(str, jobs.upsert_fct_orders(spark, sf0001, table, changed).collect()))
 
 
 def test_append_takes_only_later_dates(spark, sf0001):
@@ -126,6 +128,16 @@ def test_load_raw_tables_skips_missing_and_stops_on_bad_file(spark, tmp_path):
     assert RAW_SCHEMAS["suppliers"].fieldNames() == read_table(spark, dest + "/suppliers").columns
 
 
+def test_loaded_values_keep_their_line_breaks(spark, tmp_path):
+    from sokoni.sources.csv_exports import load_raw_tables, write_csv_table
+
+    rows = spark.createDataFrame([("SUP1", 'A\n"B"\r\n,C', 3, "net_30", None), ("SUP2", "plain", 4, "net_15", "Kenya\n")], RAW_SCHEMAS["suppliers"])
+    write_csv_table(rows, str(tmp_path / "csv" / "suppliers.csv"))
+    for _ in range(2):
+        assert load_raw_tables(spark, str(tmp_path / "csv"), str(tmp_path / "raw"), ["suppliers"]).first()["row_count"] == 2
+        assert same(read_table(spark, str(tmp_path / "raw" / "suppliers")), rows)
+
+
 def test_csv_keeps_empty_strings_quotes_and_checks_the_header(spark, tmp_path):
     from sokoni.sources.csv_exports import read_csv_table, write_csv_table
 
@@ -137,7 +149,7 @@ def test_csv_keeps_empty_strings_quotes_and_checks_the_header(spark, tmp_path):
     assert sorted(tuple(r) for r in read_csv_table(spark, path, wanted).collect()) == sorted(rows)
     lines = spark.createDataFrame([("a", "line\nbreak", 1)], schema)
     write_csv_table(lines, str(tmp_path / "lines.csv"))
-    assert read_csv_table(spark, str(tmp_path / "lines.csv"), wanted, multi_line=True).first()["note"] == "line\nbreak"
+    assert read_csv_table(spark, str(tmp_path / "lines.csv"), wanted).first()["note"] == "line\nbreak"
     with pytest.raises(Exception):
         read_csv_table(spark, path, spark.createDataFrame([], "note string, id string, n bigint").schema).collect()
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sokoni.functions.masking import mask_value
-from sokoni.operators.quality import source_contract_row
+from sokoni.operators.quality import EVENT_COLUMNS, source_contract_row
 from sokoni.plans.models import Models
 from sokoni.schemas import RAW_SCHEMAS
 
@@ -81,3 +81,16 @@ def test_model_suite_finds_planted_faults(spark):
     assert got == {"unique_child_id": (1, "fail"), "not_null_child_id": (1, "fail"),
                    "relationships_child_parent_parent": (1, "fail"), "accepted_values_zones_county": (1, "fail"),
                    "not_null_zones_county": (1, "fail"), "unique_parent_pid": (0, "pass")}
+
+
+def test_each_source_has_its_own_age_limit(spark):
+    def fresh(name, value, kind, as_of):
+        column = EVENT_COLUMNS[name]
+        df = spark.createDataFrame([("k", value)], f"id string, {column} string").withColumn(column, F.col(column).cast(kind))
+        return source_contract_row(name, df, df.schema, F.lit(as_of).cast("timestamp")).first()["fresh"]
+
+    assert fresh("payments", "2026-01-01 10:00:00", "timestamp", "2026-01-02 10:00:00")
+    assert not fresh("payments", "2026-01-01 10:00:00", "timestamp", "2026-01-02 10:00:01")
+    # A stock count holds until the end of its day, and then for six hours.
+    assert fresh("inventory_snapshots", "2026-01-01", "date", "2026-01-02 06:00:00")
+    assert not fresh("inventory_snapshots", "2026-01-01", "date", "2026-01-02 06:00:01")

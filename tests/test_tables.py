@@ -9,10 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sokoni.sources.tables import (
-    ConcurrentWrite,
+from sokoni.sources.published import (
     append_table,
-    latest_snapshot,
     month_layout,
     read_table,
     replace_partitions,
@@ -66,20 +64,20 @@ def test_replace_partitions_keeps_other_months(spark):
     path = table_dir()
     layout = month_layout("d")
     replace_table(frame(spark, [("a", D(2026, 1, 5), 1), ("b", D(2026, 2, 5), 2), ("c", None, 3)]), path, layout)
-    replace_partitions(frame(spark, [("b2", D(2026, 2, 6), 5)]), path, layout, ["2026-02", "2026-03"])
+    replace_partitions(frame(spark, [("b2", D(2026, 2, 6), 5)]), path, layout, ["2026M02", "2026M03"])
     assert sorted(r["id"] for r in read_table(spark, path).collect()) == ["a", "b2", "c"]
-    replace_partitions(frame(spark, []), path, layout, ["2026-02"])
+    replace_partitions(frame(spark, []), path, layout, ["2026M02"])
     assert sorted(r["id"] for r in read_table(spark, path).collect()) == ["a", "c"]
     with pytest.raises(ValueError):
-        replace_partitions(frame(spark, [("z", D(2026, 5, 1), 1)]), path, layout, ["2026-02"])
+        replace_partitions(frame(spark, [("z", D(2026, 5, 1), 1)]), path, layout, ["2026M02"])
 
 
 def test_append_keeps_the_layout(spark):
     path = table_dir()
     layout = month_layout("d")
     replace_table(frame(spark, [("a", D(2026, 1, 5), 1)]), path, layout)
-    append_table(frame(spark, [("b", D(2026, 1, 6), 2), ("c", D(2026, 2, 6), 3)]), path)
-    replace_partitions(frame(spark, [("a2", D(2026, 1, 7), 4)]), path, layout, ["2026-01"])
+    append_table(frame(spark, [("b", D(2026, 1, 6), 2), ("c", D(2026, 2, 6), 3)]), path, layout)
+    replace_partitions(frame(spark, [("a2", D(2026, 1, 7), 4)]), path, layout, ["2026M01"])
     assert sorted(r["id"] for r in read_table(spark, path).collect()) == ["a2", "c"]
 
 
@@ -87,16 +85,29 @@ def test_other_layout_is_refused(spark):
     path = table_dir()
     replace_table(frame(spark, [("a", D(2026, 1, 5), 1)]), path)
     with pytest.raises(ValueError, match="laid out"):
-        replace_partitions(frame(spark, [("b", D(2026, 1, 5), 1)]), path, month_layout("d"), ["2026-01"])
+        replace_partitions(frame(spark, [("b", D(2026, 1, 5), 1)]), path, month_layout("d"), ["2026M01"])
     assert [r["id"] for r in read_table(spark, path).collect()] == ["a"]
 
 
-def test_second_writer_from_one_version_fails(spark):
+def test_stored_months_without_new_rows_are_emptied(spark):
     path = table_dir()
     layout = month_layout("d")
-    replace_table(frame(spark, [("a", D(2026, 1, 5), 1)]), path, layout)
-    base = latest_snapshot(spark, path)
-    replace_partitions(frame(spark, [("b", D(2026, 2, 5), 2)]), path, layout, ["2026-02"], base)
-    with pytest.raises(ConcurrentWrite):
-        replace_partitions(frame(spark, [("c", D(2026, 3, 5), 3)]), path, layout, ["2026-03"], base)
+    replace_table(frame(spark, [("a", D(2026, 1, 5), 1), ("b", D(2026, 2, 5), 2), ("c", None, 3)]), path, layout)
+    replace_table(read_table(spark, path).filter("id = 'b'"), path, layout)
+    assert [r["id"] for r in read_table(spark, path).collect()] == ["b"]
+    replace_table(frame(spark, []), path, layout)
+    assert read_table(spark, path).count() == 0 and read_table(spark, path).columns == ["id", "d", "v"]
+
+
+def test_a_stopped_swap_leaves_other_months_and_a_rerun_completes_it(spark):
+    path = table_dir()
+    layout = month_layout("d")
+    replace_table(frame(spark, [("a", D(2026, 1, 5), 1), ("b", D(2026, 2, 5), 2)]), path, layout)
+    new = frame(spark, [("b2", D(2026, 2, 6), 5)])
+    failing = new.withColumn("v", F.raise_error(F.lit("stopped")).cast("bigint"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_partitions(failing, path, layout, ["2026M02"])
     assert sorted(r["id"] for r in read_table(spark, path).collect()) == ["a", "b"]
+    for _ in range(2):
+        replace_partitions(new, path, layout, ["2026M02"])
+        assert sorted(r["id"] for r in read_table(spark, path).collect()) == ["a", "b2"]

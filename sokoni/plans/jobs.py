@@ -23,10 +23,12 @@ from sokoni.operators import intermediate as I
 from sokoni.operators import marts as M
 from sokoni.operators import metrics as MT
 from sokoni.operators import quality as Q
+from sokoni.operators import quarantine as QR
 from sokoni.operators import staging as S
 from sokoni.plans.models import Models
 from sokoni.session import new_run_dir
 from sokoni.sources import sheets as SH
+from sokoni.sources.raw import raw_path
 from sokoni.sources.published import (
     Layout,
     StagedWrite,
@@ -180,6 +182,35 @@ ingest_roster_tab = _tab_job(SH.ROSTER_TAB, "ingest_roster_tab")
 ingest_vehicle_tab = _tab_job(SH.VEHICLE_TAB, "ingest_vehicle_tab")
 
 
+# ---------------------------------------------------------------- quarantine
+
+QUARANTINE_SCHEMA = ("table_name string, input_rows bigint, missing_key bigint, orphan_key bigint, repeated_key bigint, "
+                     "accepted_rows bigint")
+
+
+def quarantine_raw_exports(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Split every raw table into accepted rows and rows quarantined for their keys.
+
+    ``dest/accepted`` is a folder of raw tables that every model can be built from; ``dest/quarantined`` holds the other
+    rows with their reason.  Parents go first, so rows that refer to a quarantined row are quarantined too.  A rerun
+    replaces both folders' tables.  Returns the counts, one row a table.
+    """
+    dest = _dest(spark, dest, "quarantine_raw_exports")
+    raw, accepted, report = Models(spark, root).raw, {}, []
+    for name in QR.QUARANTINE_ORDER:
+        judged = f"{new_run_dir(spark, 'key_faults')}/{name}"
+        QR.key_faults(raw.table(name), name, accepted).write.parquet(judged)
+        rows = QR.repeated_keys(spark.read.parquet(judged), name).drop("row_number")
+        kept = rows.filter(F.col("reason").isNull()).drop("reason")
+        accepted[name] = replace_table(kept, raw_path(f"{dest}/accepted", name))
+        faulty = replace_table(rows.filter(F.col("reason").isNotNull()), f"{dest}/quarantined/{name}")
+        counts = {r["reason"]: r["count"] for r in faulty.groupBy("reason").count().collect()}
+        n = [counts.get(reason, 0) for reason in (QR.MISSING, QR.ORPHAN, QR.REPEATED)]
+        n_kept = accepted[name].count()
+        report.append((name, sum(n) + n_kept, *n, n_kept))
+    return spark.createDataFrame(report, QUARANTINE_SCHEMA)
+
+
 # ---------------------------------------------------------------- daily build
 
 PUBLISHED_TABLES = (

@@ -93,6 +93,7 @@ QUERIES: dict[str, Job] = {
     "payment_reconciliation": models.payment_reconciliation,
     "driver_delivery_performance": models.driver_delivery_performance,
     "fct_order_fulfilment": models.fct_order_fulfilment,
+    "quarantine_raw_exports": jobs.quarantine_raw_exports,
     "products_bought_together": models.products_bought_together,
     "order_lines_beyond_stock": models.order_lines_beyond_stock,
     "stockout_lost_sales": models.stockout_lost_sales,

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sokoni.sources.published import read_table
+
 RAW_TABLE_NAMES: tuple[str, ...] = (
     "suppliers", "products", "customers", "shop_orders", "order_items", "payments",
     "deliveries", "inventory_snapshots", "supplier_orders", "sheet_rows",
@@ -22,8 +24,8 @@ def raw_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw export from ``root``."""
-    return spark.read.parquet(raw_path(root, name))
+    """One raw export from ``root``, which may be a published table."""
+    return read_table(spark, raw_path(root, name))
 
 
 class RawTables:

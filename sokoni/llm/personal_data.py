@@ -9,12 +9,14 @@ each labeler is.  The resulting chances train a naive Bayes classifier on the sp
 decides about the proposals.
 
 Positions are code points, ends exclusive.  A NULL text has no spans.
+Every row gives one row, repeated rows included.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +53,9 @@ FOR = {"email": r"(?i)mail|contact|write", "ip": r"(?i)\bip\b|address|host|serve
 AGAINST = r"(?i)version|isbn|order|invoice|serial|chapter|section|token|sha"
 BEFORE = 24  # characters looked at before a span
 
-SPAN = "array<struct<kind:int,start:int,end:int,base:boolean,votes:array<int>,looks:array<string>>>"
+SPAN = "struct<kind:int,start:int,end:int,base:boolean,votes:array<int>,looks:array<string>>"
+PLACED = f"struct<start:int,more:boolean,span:{SPAN}>"
+BLOCK = 64  # results gathered at a time
 
 
 def digits(text: Column) -> Column:
@@ -69,19 +73,44 @@ def valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def scanned(items: Column, out: str, state: dict[str, Column], step: Callable[[Column, Column], dict[str, Column]],
+            result: Callable[[Column, Column], Column]) -> Column:
+    """``result`` (of type ``out``) of each item and the ``state`` before it, which ``step`` moves on.
+
+    Appending copies an array, so a first pass keeps only the state before each block of items and a second one
+    gathers each block's results: the time stays near linear in the number of items.
+    """
+    def states(values: dict[str, Column]) -> list[Column]:
+        return [v.alias(k) for k, v in values.items()]
+
+    def places(first: Column) -> Column:
+        return F.filter(F.sequence(first, first + BLOCK - 1), lambda i: i < F.size(items))
+
+    def results(before: Column, first: Column) -> Column:
+        return F.aggregate(places(first), F.struct(*states({k: before[k] for k in state}), F.array().cast(f"array<{out}>").alias("out")), lambda a, i: F.struct(
+            *states(step(a, F.get(items, i))), F.array_append(a["out"], result(a, F.get(items, i))).alias("out")))["out"]
+
+    firsts = F.sequence(F.lit(0), F.size(items), F.lit(BLOCK))
+    before = F.aggregate(firsts, F.array(F.struct(*states(state))), lambda done, first: F.array_append(done, F.aggregate(
+        places(first), F.element_at(done, -1), lambda a, i: F.struct(*states(step(a, F.get(items, i)))))))
+    return F.flatten(F.transform(F.array(before), lambda done: F.transform(firsts, lambda first, k: results(F.get(done, k), first)))[0])
+
+
 def located(text: Column, pattern: str) -> Column:
-    """All matches as array<struct<start, match>>, from the lengths of the matches and the gaps between them."""
+    """All matches with their start and the characters before them, from the matches and the gaps between them."""
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     both = F.arrays_zip(found.alias("match"), F.slice(gaps, F.lit(1), F.size(found)).alias("gap"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string>>").alias("found"))
-    return F.aggregate(both, begin, lambda a, x: F.struct(
-        (a["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("at"),
-        F.array_append(a["found"], F.struct((a["at"] + F.length(x["gap"])).alias("start"), x["match"].alias("match"))).alias("found")))["found"]
+    return F.transform(F.array(both), lambda pairs: scanned(
+        pairs, "struct<start:int,match:string,before:string>", {"at": F.lit(0), "tail": F.lit("")},
+        lambda a, x: {"at": a["at"] + F.length(x["gap"]) + F.length(x["match"]),
+                      "tail": F.right(F.concat(a["tail"], x["gap"], x["match"]), F.lit(BEFORE))},
+        lambda a, x: F.struct((a["at"] + F.length(x["gap"])).alias("start"), x["match"].alias("match"),
+                              F.right(F.concat(a["tail"], x["gap"]), F.lit(BEFORE)).alias("before"))))[0]
 
 
-def described(kind: str, text: Column, x: Column, base: bool) -> Column:
+def described(kind: str, x: Column, base: bool) -> Column:
     """A span with the labelers' votes (1 for, -1 against, 0 none) and the classifier's view of it."""
-    match, before = x["match"], F.substr(text, F.greatest(x["start"] - BEFORE, F.lit(0)) + 1, F.least(x["start"], F.lit(BEFORE)))
+    match, before = x["match"], x["before"]
     checked = {"card": F.when(F.call_function("luhn_check", digits(match)), 1).otherwise(-1), "email": F.lit(1 if base else 0)}
     form = checked.get(kind, F.when(F.length(digits(match)).between(7, 15), 1).otherwise(0))
     known = F.when(match.rlike(KNOWN[kind]), 1).otherwise(-1)
@@ -97,15 +126,33 @@ def spans_of(kind: str, text: Column, base: bool) -> Column:
     found = located(text, (STRICT if base else LOOSE)[kind])
     if base:
         found = F.filter(found, lambda x: valid(kind, x["match"]))
-    return F.when(text.rlike(HINT[kind]), F.transform(found, lambda x: described(kind, text, x, base))).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(HINT[kind]), F.transform(found, lambda x: described(kind, x, base))).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def apart(spans: Column) -> Column:
+    """The spans without proposals that touch a base span, ordered by start.
+
+    One pass from the end finds proposals that reach into the next base span, one from the start those
+    that begin within an earlier one.
+    """
+    def passed(spans: Column, first: int, edge: Callable[[Column, Column], Column], free: Callable[[Column, Column], Column]) -> Column:
+        flagged = F.transform(F.array(spans), lambda items: scanned(
+            items, f"struct<free:boolean,span:{PLACED}>", {"edge": F.lit(first)},
+            lambda a, x: {"edge": F.when(x["span"]["base"], edge(a["edge"], x)).otherwise(a["edge"])},
+            lambda a, x: F.struct((x["span"]["base"] | free(a["edge"], x)).alias("free"), x.alias("span"))))[0]
+        return F.transform(F.filter(flagged, lambda x: x["free"]), lambda x: x["span"])
+
+    placed = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (~s["base"]).alias("more"), s.alias("span"))))
+    behind = passed(F.reverse(placed), 2**31 - 1, lambda edge, x: x["start"], lambda edge, x: x["span"]["end"] <= edge)
+    before = passed(F.reverse(behind), 0, lambda edge, x: F.greatest(edge, x["span"]["end"]), lambda edge, x: edge <= x["start"])
+    return F.transform(before, lambda x: x["span"])
 
 
 def proposed_spans(text: Column) -> Column:
     """Base spans of every kind and the looser proposals that touch none of them."""
-    both = F.array(F.struct(F.concat(*[spans_of(k, text, True) for k in KINDS]).alias("base"),
-                            F.concat(*[spans_of(k, text, False) for k in KINDS]).alias("more")))
-    return F.transform(both, lambda s: F.concat(s["base"], F.filter(s["more"], lambda m: ~F.exists(
-        s["base"], lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))))[0]
+    every = F.array(F.concat(*[spans_of(k, text, base) for base in (True, False) for k in KINDS]))
+    mixed = F.transform(every, lambda spans: F.when(F.exists(spans, lambda s: s["base"]) & F.exists(spans, lambda s: ~s["base"]), apart(spans)).otherwise(spans))
+    return mixed[0]
 
 
 def vote_chances(patterns: dict[tuple[int, tuple[int, ...]], int], rounds: int = 50) -> dict[tuple[int, tuple[int, ...]], float]:

@@ -225,3 +225,31 @@ def test_stages_keep_all_other_columns(spark):
         assert found.columns == docs.columns
         kept = found.collect()
         assert kept and all(r[c] == f"{r['doc_id']}.{c}" for r in kept for c in names)
+
+
+def plain_base_spans(text: str) -> str:
+    """Base spans by plain Python: each kind's leftmost matches, less those that fail its check."""
+    def luhn(number: str) -> bool:
+        return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(number)))) % 10 == 0
+
+    checks = {
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+": lambda m: True,
+        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)": lambda m: all(int(part) <= 255 for part in m.split(".")),
+        r"[0-9]([\x20-]?[0-9])+": lambda m: 16 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m)),
+        r"\+[0-9][\x20().0-9-]+[0-9]": lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15,
+    }
+    return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, valid) in zip(("email", "ip", "card", "phone"), checks.items())
+                    for m in re.finditer(pattern, text) if valid(m[0]))
+
+
+def test_base_spans_equal_a_plain_search_on_short_and_long_texts(spark):
+    # Made-up contact data, joined in many orders so that kinds touch and overlap.
+    parts = ["a.b@c.org", "10.0.0.255", "1.2.3.256", "4111 1111 1111 1111", "4111 1111 1111 1112", "+254 (700) 123-456", "0712 345 678", " ", ", ", "\U0001f600",
+             "x (at) y.com", "@", "+", "12", "é", "\n"]
+    texts = ["".join(parts[int(h, 16)] for h in digest(str(i))[:5 + i % 50]) for i in range(150)]
+    texts += ["12, 345. " * 30_000, "".join(texts) * 20, *ODD]
+    rows = span_report(find_personal_data(table(spark, texts))).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r["base_sha256"] == digest(plain_base_spans(texts[r["doc_id"]] or "")), texts[r["doc_id"]]
+    assert span_report(find_personal_data(table(spark, []))).collect() == []

@@ -220,6 +220,41 @@ PUBLISHED_TABLES = (
 )
 
 
+# Cleaned sheets that several tests read; they are written for the tests only.
+TESTED_SHEETS = ("stg_ops_zone_master", "stg_ops_driver_roster", "stg_ops_vehicle_log")
+
+# Facts that hold every row of an intermediate model.
+FACT_OF: dict[str, str] = {
+    "int_order_totals": "fct_orders", "int_delivery_times": "fct_deliveries",
+    "int_inventory_movements": "fct_inventory_snapshots", "int_supplier_lead_times": "fct_supplier_orders",
+}
+
+
+def stage_models(m: Models, warehouse: str) -> tuple[dict[str, StagedWrite], dict[str, DataFrame]]:
+    """Write every published model once, without publishing it; return these and all models as the tests read them."""
+    def write(name: str) -> StagedWrite:
+        return stage_table(getattr(m, name)(), f"{warehouse}/{name}", TABLE_LAYOUTS.get(name))
+
+    # Independent tables are written by concurrent jobs.
+    names = PUBLISHED_TABLES + TESTED_SHEETS
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        staged: dict[str, StagedWrite] = dict(zip(names, pool.map(write, names)))
+    sheets = {name: staged.pop(name).read() for name in TESTED_SHEETS}
+    built = {name: s.read() for name, s in staged.items()}
+    metrics = MT.metrics_daily(built["fct_orders"], built["fct_deliveries"], built["fct_inventory_snapshots"])
+    staged["metrics_daily"] = stage_table(metrics, f"{warehouse}/metrics_daily")
+    built["metrics_daily"] = staged["metrics_daily"].read()
+    views = {"ai_daily_metrics": G.ai_daily_metrics(built["metrics_daily"]),
+             "ai_customers_summary": G.ai_customers_summary(built["dim_customers"]),
+             "ai_products_summary": G.ai_products_summary(built["dim_products"])}
+    return staged, m.all_model_frames() | {name: built[fact] for name, fact in FACT_OF.items()} | sheets | built | views
+
+
+def model_test_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Build each model once, run the declared tests on what was written and report violations per test; nothing is published."""
+    return Q.model_test_suite(spark, stage_models(Models(spark, root), new_run_dir(spark, "model_test_suite"))[1])
+
+
 def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
                 as_of: dt.datetime | str | None = None) -> DataFrame:
     """Rebuild every model from the raw exports, test, then publish.
@@ -232,27 +267,11 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     their inputs passed.  Returns the metrics_daily rows as built.
     """
     warehouse = _dest(spark, warehouse, "daily_build")
-    m = Models(spark, root)
-
-    def write(name: str) -> StagedWrite:
-        return stage_table(getattr(m, name)(), f"{warehouse}/{name}", TABLE_LAYOUTS.get(name))
-
-    # Independent tables are written by concurrent jobs.
-    with ThreadPoolExecutor(max_workers=len(PUBLISHED_TABLES)) as pool:
-        staged: dict[str, StagedWrite] = dict(zip(PUBLISHED_TABLES, pool.map(write, PUBLISHED_TABLES)))
-    built = {name: s.read() for name, s in staged.items()}
-    metrics = MT.metrics_daily(built["fct_orders"], built["fct_deliveries"], built["fct_inventory_snapshots"])
-    staged["metrics_daily"] = stage_table(metrics, f"{warehouse}/metrics_daily")
-    built["metrics_daily"] = staged["metrics_daily"].read()
-    health = MT.mon_build_health(built["metrics_daily"], built["fct_orders"], built["fct_deliveries"],
-                                 built["fct_inventory_snapshots"], built["fct_order_items"], as_of)
+    staged, frames = stage_models(Models(spark, root), warehouse)
+    health = MT.mon_build_health(frames["metrics_daily"], frames["fct_orders"], frames["fct_deliveries"],
+                                 frames["fct_inventory_snapshots"], frames["fct_order_items"], as_of)
     staged["mon_build_health"] = stage_table(health, f"{warehouse}/mon_build_health")
 
-    frames = m.all_model_frames()
-    frames.update(built)
-    frames["ai_daily_metrics"] = G.ai_daily_metrics(built["metrics_daily"])
-    frames["ai_customers_summary"] = G.ai_customers_summary(built["dim_customers"])
-    frames["ai_products_summary"] = G.ai_products_summary(built["dim_products"])
     report = Q.model_test_suite(spark, frames)
     report_path = f"{warehouse}/model_test_results"
     written_report = replace_table(report, report_path)
@@ -262,7 +281,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
             s.publish()
     G.register_views({v: frames[v] for v in ("ai_daily_metrics", "ai_customers_summary", "ai_products_summary")
                       if v not in blocked})
-    return built["metrics_daily"]
+    return frames["metrics_daily"]
 
 
 # --------------------------------------------------------------- backfill

@@ -477,9 +477,6 @@ class Models:
         ]
         return self.model_frames(names)
 
-    def model_test_suite(self) -> DataFrame:
-        return Q.model_test_suite(self.spark, self.all_model_frames())
-
     def source_contract_check(self, as_of: dt.datetime | str | Column | None = None,
                               *, max_age_hours: float | None = None) -> DataFrame:
         as_of_ts = MT.as_timestamp(as_of)
@@ -576,7 +573,6 @@ check_inventory_non_negative = _model("check_inventory_non_negative")
 check_supplier_receipts = _model("check_supplier_receipts")
 check_metric_bounds = _model("check_metric_bounds")
 raw_quality_scan = _model("raw_quality_scan")
-model_test_suite = _model("model_test_suite")
 
 
 # Jobs with a reference date.  Registered runs take the date from the data

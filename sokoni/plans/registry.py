@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sokoni.plans import jobs, models
+from sokoni.plans import jobs, models, refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,7 +82,8 @@ QUERIES: dict[str, Job] = {
     "ingest_vehicle_tab": jobs.ingest_vehicle_tab,
     "daily_build": jobs.daily_build,
     "raw_quality_scan": models.raw_quality_scan,
-    "model_test_suite": models.model_test_suite,
+    "model_test_suite": jobs.model_test_suite,
+    "refresh_changed_days": refresh.refresh_changed_days,
     "upsert_fct_orders": jobs.upsert_all_orders,
     "publish_metrics_if_valid": jobs.publish_metrics_if_valid,
     "supplier_performance": models.supplier_performance,

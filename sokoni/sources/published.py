@@ -1,4 +1,4 @@
-"""Published tables: Parquet folders partitioned by calendar month, or kept in one partition.
+"""Published tables: Parquet folders partitioned by calendar month or day, or kept in one partition.
 
 Spark's own writer replaces partitions.  It computes all new files first and swaps them in when the job
 commits, so a job that fails or is stopped before leaves the table as it was, and a rerun completes it.  Results that replace
@@ -22,24 +22,34 @@ from sokoni.session import new_run_dir
 PARTITION = "table_part"
 # Months look like 2026M03, which Spark doesn't take for a date when it reads the folder names.
 MONTH_FORMAT = "yyyy'M'MM"
+DAY_FORMAT = "yyyy'M'MM'D'dd"
 NO_MONTH, WHOLE = "none", "all"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Partitions by the calendar month of one of the table's date or timestamp columns."""
+    """Partitions by the calendar month, or the day, of one of the table's date or timestamp columns."""
 
     date_col: str
+    date_format: str = MONTH_FORMAT
 
     @property
     def expr(self) -> Column:
-        return F.coalesce(F.date_format(F.col(self.date_col), MONTH_FORMAT), F.lit(NO_MONTH))
+        return F.coalesce(F.date_format(F.col(self.date_col), self.date_format), F.lit(NO_MONTH))
+
+    def holds(self, key: str) -> bool:
+        """Whether a partition's key is one of this layout."""
+        return key == NO_MONTH or len(key) == len(self.date_format.replace("'", ""))
 
 
 def month_layout(date_col: str) -> Layout:
     return Layout(date_col)
 
 
+def day_layout(date_col: str) -> Layout:
+    return Layout(date_col, DAY_FORMAT)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
@@ -127,17 +137,17 @@ def append_table(df: DataFrame, path: str, layout: Layout | None = None) -> Data
 
 
 def replace_partitions(df: DataFrame, path: str, layout: Layout, keys: Iterable[str]) -> DataFrame:
-    """Replace the months ``keys`` of a table with ``df``'s rows, which must all lie in them.
+    """Replace the partitions ``keys`` of a table with ``df``'s rows, which must all lie in them.
 
-    Other months keep their files.  A month that gets no rows ends up empty.
+    Other partitions keep their files.  One that gets no rows ends up empty.
     """
     spark, keys = df.sparkSession, set(keys)
-    if table_exists(spark, path) and WHOLE in _keys(spark.read.parquet(path), F.col(PARTITION)):
-        raise ValueError(f"{path} is not laid out by month")
+    if table_exists(spark, path) and not all(map(layout.holds, _keys(spark.read.parquet(path), F.col(PARTITION)))):
+        raise ValueError(f"{path} is laid out otherwise")
     rows = stage_table(df, path, layout).read()
     found = _keys(rows, layout.expr)
     if found - keys:
-        raise ValueError(f"rows outside the replaced months: {sorted(found - keys)}")
+        raise ValueError(f"rows outside the replaced partitions: {sorted(found - keys)}")
     _write(rows, path, layout)
     _clear(rows, path, keys - found)
     return read_table(spark, path)

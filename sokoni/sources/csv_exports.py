@@ -9,13 +9,16 @@ whole, so rerunning after a stop or a success gives the same targets.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from sokoni.schemas import RAW_EXPORTS, RAW_SCHEMAS
+from sokoni.session import new_run_dir
 from sokoni.sources.published import read_table, replace_table
 
 # File and report name of each export; the order system calls its orders "orders".
@@ -57,17 +60,68 @@ LOAD_REPORT_SCHEMA = T.StructType([
 ])
 
 
+def csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files, ended by line feeds, with file, start (of the part of the file that a task reads),
+    line (their order in that part) and odd: 1 if the number of quotes is odd, so that a value opens or closes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"), (quotes % 2).alias("odd"))
+
+
+def join_records(lines: DataFrame) -> DataFrame:
+    """The records of ``csv_lines`` without their headers: lines joined again where a quoted value holds line breaks.
+
+    Quotes are counted from the start of each file.  An odd count leaves a value open, so the lines from the
+    (2n-1)th to the 2n-th odd line are the file's n-th record of several lines.
+    """
+    part, earlier = Window.partitionBy("file", "start"), Window.partitionBy("file").orderBy("start")
+    parts = lines.groupBy("file", "start").agg(F.sum("odd").alias("n")).select(
+        "file", "start", (F.sum("n").over(earlier) - F.col("n")).alias("before"))
+    counted = lines.withColumn("place", F.row_number().over(part.orderBy("line"))).withColumn(
+        "seen", F.sum("odd").over(part.orderBy("line"))).join(parts, ["file", "start"]).withColumn("seen", F.col("seen") + F.col("before"))
+    counted = counted.filter((F.col("start") > 0) | (F.col("place") > 1))
+    joined = (F.col("odd") == 1) | (F.col("seen") % 2 == 1)
+    several = counted.filter(joined).groupBy("file", F.ceil(F.col("seen") / 2).alias("n")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "line", "value"))).alias("lines"))
+    return counted.filter(~joined).select("value").unionByName(several.select(F.array_join("lines.value", "\n").alias("value")))
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                    multi_line: bool = True) -> DataFrame:
-    """Read a headered CSV export: with ``schema`` strictly typed, without it
-    with inferred types.  Values may hold line breaks, so one task reads a file; without
-    ``multi_line`` large files are split, which only files without such values allow."""
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    """Read a headered CSV export: with ``schema`` strictly typed, without it with inferred types.
+
+    Values may hold line breaks.  A first pass over typed exports looks for them, so that large files are read by
+    many tasks either way; ``multi_line=False`` leaves it out for files known to have none.
+    """
+    reader = spark.read.options(**CSV_OPTIONS)
+    if schema is None:
+        return reader.options(inferSchema=True, multiLine=multi_line).csv(path)
+    reader = reader.schema(schema)
+    if not multi_line:
+        return reader.csv(path)
+    lines = csv_lines(spark, path)
+    text, returned = F.regexp_replace("value", "\r\\z", ""), F.col("value").endswith("\r")
+    # Lines that Spark's reader of single lines would cut at a carriage return, or skip as blank.
+    special = text.contains("\r") | text.rlike(r"^[\x00-\x20]+$")
+    # A row for each part of a file.
+    parts = lines.groupBy("file", "start").agg(
+        F.max((F.col("odd") == 1) | special).alias("special"), F.min(returned).alias("all_returned"), F.max(returned).alias("any_returned"),
+        F.when(F.col("start") == 0, F.min_by("value", "line")).alias("header")).collect()
+    if not any(p["special"] for p in parts) and len({p[c] for p in parts for c in ("all_returned", "any_returned")}) < 2:
+        return reader.csv(path)
+    headers = {p["header"] for p in parts if p["header"] is not None}
+    names = [name.lower() for name in schema.names]
+    if len(headers) != 1 or [name.lower() for name in next(csv.reader(headers), [])] != names:
+        return reader.option("multiLine", True).csv(path)  # reports a wrong header; reads rarer forms, a task a file
+    # Both passes over the lines must see the same parts.
+    folder = new_run_dir(spark, "csv_lines")
+    lines.write.parquet(folder)
+    records = join_records(spark.read.parquet(folder))
+    if headers.pop().endswith("\r"):
+        records = records.select(F.regexp_replace("value", "\r\\z", "").alias("value"))
+    row = F.from_csv("value", schema.toDDL(), CSV_OPTIONS | {"multiLine": "true", "lineSep": "\n"})
+    return records.filter("value != ''").select(row.alias("row")).select("row.*")
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:

@@ -154,6 +154,34 @@ def test_csv_keeps_empty_strings_quotes_and_checks_the_header(spark, tmp_path):
         read_csv_table(spark, path, spark.createDataFrame([], "note string, id string, n bigint").schema).collect()
 
 
+@pytest.mark.parametrize("breaks", [False, True])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, breaks, end):
+    from sokoni.sources.csv_exports import read_csv_table
+
+    notes = ['two\nlines, "quoted"', "\n\n", "a\r\nb\n\nc", " ", "", None, 'say "hi"', "x,y"] if breaks else [" ", "", None, 'say "hi"', "x,y"]
+    rows = [(f"id{i}", i, notes[i % len(notes)]) for i in range(400)]
+    path = tmp_path / "t.csv"
+    quoted = ["" if note is None else '"' + note.replace('"', '""') + '"' for _, _, note in rows]
+    path.write_bytes("".join(line + end for line in ["id,n,note", *(f"{i},{n},{q}" for (i, n, _), q in zip(rows, quoted))]).encode())
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        table = read_csv_table(spark, str(path), spark.createDataFrame([], "id string, n bigint, note string").schema)
+        assert sorted(map(tuple, table.collect()), key=lambda r: r[1]) == rows
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+
+
+def test_csv_keeps_carriage_returns(spark, tmp_path):
+    from sokoni.sources.csv_exports import read_csv_table, write_csv_table
+
+    rows = spark.createDataFrame([("a\rb", 1, "x"), ("c", 2, "y\r"), ("d", 3, "\r"), ("e", 4, "z\n")], "id string, n bigint, note string")
+    write_csv_table(rows, str(tmp_path / "t.csv"))
+    assert same(read_csv_table(spark, str(tmp_path / "t.csv"), rows.schema), rows)
+
+
 def test_append_after_an_empty_batch(spark, sf0001):
     snaps = Models(spark, sf0001).raw.inventory_snapshots
     table = fresh_dir() + "/movements"

@@ -22,30 +22,32 @@ QUARANTINE_ORDER = ("suppliers", "products", "customers", "shop_orders", "order_
 MISSING, ORPHAN, REPEATED = "missing_key", "orphan_key", "repeated_key"
 
 
-def key_faults(rows: DataFrame, table: str, accepted: Mapping[str, DataFrame]) -> DataFrame:
-    """``rows`` with row_number, unique but with gaps, and reason: a NULL key, or a foreign key
-    that no accepted parent row has; else NULL."""
+def orphan_values(rows: DataFrame, column: str, parents: DataFrame, field: str) -> DataFrame:
+    """The distinct values of a foreign key that no accepted parent row has, as ``orphan``."""
+    values = rows.select(F.col(column).alias("orphan")).filter("orphan IS NOT NULL").distinct()
+    return values.join(parents.select(F.col(field).alias("orphan")), "orphan", "left_anti")
+
+
+def key_faults(rows: DataFrame, table: str, orphans: Mapping[str, DataFrame]) -> DataFrame:
+    """``rows`` with reason: a NULL key, or a foreign key among its column's ``orphans``; else NULL."""
     keys = [column for model, column in UNIQUE_KEYS + REQUIRED_FOREIGN_KEYS if RAW_NAMES[model] == table]
-    found, orphan = rows.withColumn("row_number", F.monotonically_increasing_id()), F.lit(False)
-    for i, (column, parent, field) in enumerate(PARENTS[table]):
-        ids = accepted[parent].select(F.col(field).alias(f"parent_{i}"))  # accepted ids are unique
-        found = found.join(ids, F.col(column) == F.col(f"parent_{i}"), "left")
-        orphan = orphan | (F.col(column).isNotNull() & F.col(f"parent_{i}").isNull())
+    found, orphan = rows, F.lit(False)
+    for i, (column, values) in enumerate(orphans.items()):
+        found = found.join(values.select(F.col("orphan").alias(f"orphan_{i}")), F.col(column) == F.col(f"orphan_{i}"), "left")
+        orphan = orphan | F.col(f"orphan_{i}").isNotNull()
     missing: Column = F.lit(False)
     for key in keys:
         missing = missing | F.col(key).isNull()
-    return found.select(*rows.columns, "row_number", F.when(missing, MISSING).when(orphan, ORPHAN).alias("reason"))
+    return found.select(*rows.columns, F.when(missing, MISSING).when(orphan, ORPHAN).alias("reason"))
+
 
+def repeated_ids(judged: DataFrame, key: str) -> DataFrame:
+    """The ids that several rows without a reason share."""
+    return judged.filter("reason IS NULL").groupBy(key).agg(F.count("*").alias("copies")).filter("copies > 1").select(key)
 
-def repeated_keys(rows: DataFrame, table: str) -> DataFrame:
-    """The reasons completed: of rows without one that share the table's id, the first stays.
 
-    Only ids that occur again are looked up, and counting them reduces a heavily repeated id within each task.
-    """
-    if table not in ID_COLUMNS:
-        return rows
-    again = rows.filter(F.col("reason").isNull()).groupBy(F.col(ID_COLUMNS[table]).alias("repeated_id")).agg(
-        F.min("row_number").alias("first_row"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
-    later = F.col("reason").isNull() & (F.col("row_number") > F.col("first_row"))
-    return rows.join(again, F.col(ID_COLUMNS[table]) == F.col("repeated_id"), "left").withColumn(
-        "reason", F.when(later, REPEATED).otherwise(F.col("reason"))).drop("repeated_id", "first_row")
+def repeated_keys(copies: DataFrame, key: str) -> DataFrame:
+    """Rows that share their ids, with the reason for all but the first of each id by ``row_number``."""
+    first = copies.groupBy(F.col(key).alias("repeated_id")).agg(F.min("row_number").alias("first_row"))
+    return copies.join(first, F.col(key) == F.col("repeated_id")).withColumn(
+        "reason", F.when(F.col("row_number") > F.col("first_row"), REPEATED)).drop("row_number", "repeated_id", "first_row")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from sokoni.plans.jobs import quarantine_raw_exports
+import contextlib
+import io
+
+from sokoni.plans.jobs import _judged_rows, quarantine_raw_exports
 from sokoni.plans.models import Models
 from sokoni.schemas import RAW_EXPORTS
 from sokoni.sources.published import read_table
@@ -51,3 +54,12 @@ def test_accepted_rows_pass_their_key_tests(spark, odd_dir, tmp_path):
     assert all(r["input_rows"] == r["accepted_rows"] == report[r["table_name"]][4] for r in again)
     rerun = quarantine_raw_exports(spark, root, dest).collect()
     assert {r["table_name"]: tuple(r)[1:] for r in rerun} == report
+
+
+def test_rows_are_not_shuffled_for_a_few_faulty_keys(spark, sf0001):
+    raw = Models(spark, sf0001).raw
+    rows = _judged_rows(raw.order_items, "order_items", {"shop_orders": raw.shop_orders, "products": raw.products})
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        rows.filter("reason IS NULL").explain()
+    assert "SortMergeJoin" not in out.getvalue() and "BroadcastHashJoin" in out.getvalue()

@@ -83,3 +83,11 @@ def test_relationship_aggregates_child_first(spark):
 def test_unique_ignores_nulls(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,), (None,), ("b",)], "k string")
     assert [(r["k"], r["occurrences"]) for r in Q.check_unique(df, "k").collect()] == [("a", 2)]
+
+
+def test_values_of_a_large_table_are_counted_in_bounded_pieces(spark, monkeypatch):
+    monkeypatch.setattr(Q, "ROWS_COUNTED_TOGETHER", 100)
+    ids = spark.range(1000).select(F.when(F.col("id") > 3, F.greatest("id", F.lit(20))).cast("string").alias("id"))
+    found = Q.check_unique(ids, "id")
+    assert [tuple(r) for r in found.collect()] == [("20", 17)]
+    assert found.rdd.getNumPartitions() == 11

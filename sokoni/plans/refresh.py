@@ -1,27 +1,31 @@
 """Refresh of stored facts and daily metrics by the days that changed.
 
-Tables are laid out by day.  A refresh builds each table anew into a folder of its own, compares its days with
-the stored ones by row counts and sums of row hashes, which no row order changes, and replaces only days that differ.
-Unchanged days keep their files.  A run that was stopped is completed by the next, which compares again.
+Tables are laid out by day.  A refresh builds each table anew, compares its days with the stored ones by row counts
+and sums of row hashes, which no row order changes, and replaces only days that differ.  Unchanged days keep their files.
+A table that doesn't exist yet is written at once.  A run that was stopped is completed by the next, which compares again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sokoni.operators import metrics as MT
+from sokoni.operators.marts import line_amounts
 from sokoni.plans.models import Models
 from sokoni.session import new_run_dir
-from sokoni.sources.published import day_layout, read_table, replace_partitions, replace_table, table_exists
+from sokoni.sources.published import COMPRESSION, day_layout, read_table, replace_partitions, replace_table, table_exists
 
 # The column whose UTC date is a row's day.
 DAY_COLUMNS: dict[str, str] = {
     "fct_orders": "order_date", "fct_order_items": "order_date", "fct_deliveries": "dispatch_at",
     "fct_inventory_snapshots": "snapshot_date", "metrics_daily": "metric_date",
 }
+# Computed row by row from one export: reading that twice takes less than keeping a copy of the built rows.
+ROW_BY_ROW = ("fct_deliveries",)
 
 
 def day_digests(rows: DataFrame, date_col: str) -> DataFrame:
@@ -46,26 +50,43 @@ def compare_days(stored: DataFrame, fresh: DataFrame, date_col: str) -> DataFram
         F.coalesce("a.rows", F.lit(0)).cast("long").alias("rows_after"), action.alias("action"))
 
 
-def refresh_table(fresh: DataFrame, path: str, date_col: str) -> DataFrame:
-    """Make the table at ``path`` hold ``fresh``'s rows by replacing the days that differ; return what happened to each day.
+def replace_changed_days(fresh: DataFrame, path: str, date_col: str, derived: Mapping[str, Column] | None = None,
+                         copy: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Refresh the table as ``refresh_table`` does; return its rows, without reading the table again, and the report.
 
-    ``fresh`` must not be computed from the table itself.
+    Rows for a stored table are read twice: to compare all days, and to write those that changed.  With ``copy``, a new folder,
+    they are computed once and read from there.
     """
-    spark, layout = fresh.sparkSession, day_layout(date_col)
+    spark, layout = fresh.sparkSession, day_layout(date_col, derived)
     exists = table_exists(spark, path)
-    stored = read_table(spark, path) if exists else spark.createDataFrame([], fresh.schema)
+    if exists:
+        if copy:
+            fresh.write.option("compression", COMPRESSION).parquet(copy)
+            fresh = spark.read.parquet(copy)
+        stored = read_table(spark, path)
+        days = compare_days(stored, fresh, date_col)
+    else:
+        fresh = replace_table(fresh, path, layout)
+        days = fresh.groupBy(F.col(date_col).cast("date").alias("day")).agg(
+            F.lit(0).cast("long").alias("rows_before"), F.count("*").alias("rows_after"), F.lit("added").alias("action"))
     folder = new_run_dir(spark, "refreshed_days")
-    compare_days(stored, fresh, date_col).write.parquet(folder)
+    days.write.parquet(folder)
     report = spark.read.parquet(folder)
-    if not exists:
-        replace_table(fresh, path, layout)
-        return report
-    # A row for each changed day, bounded by the calendar.
-    changed = report.filter("action != 'unchanged'").select(F.col("day").alias(date_col))
-    keys = [r["key"] for r in changed.select(layout.expr.alias("key")).collect()]
-    if keys:
-        replace_partitions(fresh.select(*stored.columns).filter(layout.expr.isin(keys)), path, layout, keys)
-    return report
+    if exists:
+        # A row for each changed day, bounded by the calendar.
+        changed = report.filter("action != 'unchanged'").select(F.col("day").alias(date_col))
+        keys = [r["key"] for r in changed.select(layout.expr.alias("key")).collect()]
+        if keys:
+            replace_partitions(fresh.select(*stored.columns).filter(layout.expr.isin(keys)), path, layout, keys)
+    return fresh, report
+
+
+def refresh_table(fresh: DataFrame, path: str, date_col: str, derived: Mapping[str, Column] | None = None) -> DataFrame:
+    """Make the table at ``path`` hold ``fresh``'s rows by replacing the days that differ; return what happened to each day.
+
+    ``fresh`` must not be computed from the table itself.  ``derived`` are columns that follow from the others in their row.
+    """
+    return replace_changed_days(fresh, path, date_col, derived)[1]
 
 
 def refresh_models(models: Models, warehouse: str) -> DataFrame:
@@ -76,10 +97,10 @@ def refresh_models(models: Models, warehouse: str) -> DataFrame:
     spark, folder, metrics = models.spark, new_run_dir(models.spark, "refresh_build"), "metrics_daily"
 
     def refreshed(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        rows.write.parquet(f"{folder}/{name}")
-        built = spark.read.parquet(f"{folder}/{name}")
-        report = refresh_table(built, f"{warehouse}/{name}", DAY_COLUMNS[name])
-        return built, report.select(F.lit(name).alias("table_name"), "*")
+        rows, report = replace_changed_days(
+            rows, f"{warehouse}/{name}", DAY_COLUMNS[name], line_amounts() if name == "fct_order_items" else None,
+            None if name in ROW_BY_ROW else f"{folder}/{name}")
+        return rows, report.select(F.lit(name).alias("table_name"), "*")
 
     # The facts don't depend on each other, so their jobs run side by side.
     facts = [name for name in DAY_COLUMNS if name != metrics]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sokoni.plans.models import Models
 from sokoni.plans.refresh import DAY_COLUMNS, refresh_changed_days, refresh_table
+from sokoni.session import shared_dir
 from sokoni.sources.published import read_table
 
 
@@ -62,3 +63,14 @@ def test_stored_tables_equal_a_full_build(spark, sf0001, tmp_path):
         assert stored.exceptAll(built.select(*stored.columns)).isEmpty() and stored.count() == built.count()
     again = refresh_changed_days(spark, sf0001, str(tmp_path))
     assert {r["action"] for r in again.select("action").distinct().collect()} == {"unchanged"}
+
+
+def test_new_tables_are_written_without_a_second_copy(spark, sf0001, tmp_path):
+    def copies():
+        return set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/sokoni/refresh_build/*/*"))
+
+    before = copies()
+    refresh_changed_days(spark, sf0001, str(tmp_path))
+    assert copies() == before
+    refresh_changed_days(spark, sf0001, str(tmp_path))
+    assert {os.path.basename(f) for f in copies() - before} == {*DAY_COLUMNS} - {"fct_deliveries"}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sokoni.sources.published import (
     append_table,
+    day_layout,
     month_layout,
     read_table,
     replace_partitions,
@@ -111,3 +112,12 @@ def test_a_stopped_swap_leaves_other_months_and_a_rerun_completes_it(spark):
     for _ in range(2):
         replace_partitions(new, path, layout, ["2026M02"])
         assert sorted(r["id"] for r in read_table(spark, path).collect()) == ["a", "b2"]
+
+
+def test_derived_columns_keep_their_place_and_values(spark):
+    path = table_dir()
+    layout = day_layout("d", {"v": F.length("id").cast("bigint")})
+    replace_table(frame(spark, [("a", D(2026, 1, 5), 1), ("bb", None, 2)]), path, layout)
+    replace_partitions(frame(spark, [("ccc", D(2026, 1, 5), 3)]), path, layout, ["2026M01D05"])
+    assert read_table(spark, path).columns == ["id", "d", "v"]
+    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [("bb", None, 2), ("ccc", D(2026, 1, 5), 3)]
